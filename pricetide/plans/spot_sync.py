@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.exprs import iso_utc_timestamp, plain_decimal
 from pricetide.operators import ledger
+from pricetide.operators.spot import SPOT_COLUMNS
+from pricetide.operators.spot import dedup as dedup_rows
 from pricetide.operators.spot_pages import canonical_pages, first_items, page_items
+from pricetide.schemas import MAIN_SEARCH
+from pricetide.session import checkpoint_dir
+from pricetide.sources.store import TableStore, with_new_ids
 
 SYNC_COLUMNS = ["start_time", "ts", "availability_zone", "instance_type", "product_description", "price"]
 
@@ -70,3 +78,87 @@ ranked as (select start_time, it.instance_type as instance_type, it.product_desc
 select start_time, ts, availability_zone, instance_type, product_description, price
 from ranked where n = 1 and ts is not null and price is not null
 """
+
+
+@dataclass
+class SyncResult:
+    """What one spot sync did."""
+    hours_queried: int
+    prices_inserted: int
+    duplicates_deleted: int
+    elapsed_ms: int
+
+    def as_frame(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(
+            [tuple(asdict(self).values())],
+            "hours_queried bigint, prices_inserted bigint, duplicates_deleted bigint, elapsed_ms bigint")
+
+
+def dedup_table(store: TableStore, table: str = "spot_prices") -> int:
+    """Write the deduplicated rows of ``table`` as its next version; returns the rows removed."""
+    current = store.read(table)
+    before = current.count()
+    version = store.write_version(table, dedup_rows(current), note="dedup")
+    after = store.spark.read.parquet(store.version_path(table, version)).count()
+    return before - after
+
+
+def run_spot_sync(spark: SparkSession, store: TableStore, spot_pages: DataFrame,
+                  as_of: dt.date = ledger.DEFAULT_AS_OF, batch_hours: int = ledger.BATCH_HOURS) -> SyncResult:
+    """One hourly spot sync against the tables of ``store``.
+
+    Steps: plan the newest missing hours (frozen in a table under the
+    checkpoint folder, because appending the ledger changes the plan), keep
+    the first readable item per (type, product) of each planned hour,
+    quarantine unreadable chosen items, append prices with new ids, append
+    one ledger row per planned hour even without prices, then deduplicate
+    the price table into a new version.
+    """
+    started = time.monotonic()
+    run_dir = f"{checkpoint_dir(spark)}/spot-sync-{uuid.uuid4().hex}"
+    runs = store.read("query_runs")
+    ledger.next_hours_batch(spark, runs, as_of, batch_hours).write.parquet(f"{run_dir}/planned")
+    planned = spark.read.parquet(f"{run_dir}/planned")
+    hours = planned.count()
+
+    pages = spot_pages.join(planned, "start_time", "left_semi")
+    chosen = first_items(page_items(canonical_pages(pages))).withColumnRenamed("price", "price_text")
+    typed = (chosen.withColumn("ts", iso_utc_timestamp("observed_at"))
+             .withColumn("price", plain_decimal("price_text", 19, 5)))
+    typed.write.parquet(f"{run_dir}/chosen")
+    chosen_rows = spark.read.parquet(f"{run_dir}/chosen")
+    good = chosen_rows.filter(F.col("ts").isNotNull() & F.col("price").isNotNull())
+    bad = chosen_rows.filter(F.col("ts").isNull() | F.col("price").isNull())
+    if not bad.isEmpty():
+        store.append("spot_quarantine", bad.select(
+            "start_time", "instance_type", "product_description", "region", "availability_zone",
+            "observed_at", F.col("price_text").alias("price")))
+
+    spot = store.read("spot_prices")
+    new_rows = with_new_ids(good.select(*SPOT_COLUMNS[1:]), spot)
+    inserted = good.count()
+    store.append("spot_prices", new_rows)
+    store.append("query_runs", with_new_ids(planned.select("start_time", F.lit(MAIN_SEARCH).alias("search")),
+                                            runs))
+    removed = dedup_table(store, "spot_prices")
+    return SyncResult(hours, inserted, removed, int((time.monotonic() - started) * 1000))
+
+
+def backfill(spark: SparkSession, store: TableStore, spot_pages: DataFrame,
+             as_of: dt.date = ledger.DEFAULT_AS_OF, batch_hours: int = ledger.BATCH_HOURS,
+             max_syncs: int = 100) -> DataFrame:
+    """Repeat the spot sync until no hour of the window is missing from the ledger.
+
+    Every sync ledgers all its planned hours, so each round shrinks the
+    missing set by up to ``batch_hours``; ``max_syncs`` guards against a
+    ledger that cannot be appended to. Returns one summary row per sync.
+    """
+    results = []
+    for i in range(max_syncs):
+        if ledger.hours_to_fetch(spark, store.read("query_runs"), as_of).isEmpty():
+            break
+        r = run_spot_sync(spark, store, spot_pages, as_of, batch_hours)
+        results.append((i + 1, r.hours_queried, r.prices_inserted, r.duplicates_deleted, r.elapsed_ms))
+    return spark.createDataFrame(
+        results, "sync_no int, hours_queried bigint, prices_inserted bigint, duplicates_deleted bigint, "
+                 "elapsed_ms bigint")

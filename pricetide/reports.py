@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators import changes, ledger, pricelist, spot, spot_pages, watchlist
+from pricetide.operators import changes, discount, ledger, pricelist, spot, spot_pages, watchlist
 from pricetide.plans import spot_sync
 from pricetide.sources.tables import Tables
 
@@ -298,3 +298,9 @@ def sync_spot_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Rows one hourly spot sync appends for its planned hours."""
     t = Tables(spark, folder)
     return spot_sync.sync_rows(spark, t.query_runs, t.spot_pages)
+
+
+def spot_discount_vs_on_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily spot ranges beside the on-demand hourly price in effect for the same type, region and OS."""
+    t = Tables(spark, folder)
+    return discount.spot_discount_vs_on_demand(t.spot_prices, t.on_demand_prices)
