@@ -1,9 +1,10 @@
 """Price-list sync: store newly landed price-list files, parse the backlog, append typed rows.
 
-Landed files are plain CSV files named ``<name>.csv`` in a landing folder,
-each with a sidecar ``<name>.csv.url`` holding the url it was downloaded
-from. Lines 1-5 of a file are a preamble, line 6 is the header, and every
-later line is a data line. Lines are numbered per file split (see
+Landed files are text files anywhere below a landing folder; beside them a
+small ``_urls`` parquet table maps each file path to the url it was
+downloaded from (Spark skips names starting with ``_`` when it lists the
+data files). Lines 1-5 of a file are a preamble, line 6 is the header, and
+every later line is a data line. Lines are numbered per file split (see
 ``pricetide.sources.landed``) so a large file is never read by one task.
 """
 
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.joins import broadcast_if_small
-from pricetide.operators.pricelist import file_layouts, parse_backlog_with_verdicts, urls_to_fetch
+from pricetide.operators.pricelist import parse_backlog_with_verdicts, urls_to_fetch
 from pricetide.session import checkpoint_dir
-from pricetide.sources.landed import number_lines, read_lines
+from pricetide.sources.landed import number_lines, with_split_columns
 from pricetide.sources.store import TableStore, with_new_ids
 
 PREAMBLE_LINES = 5
@@ -27,10 +28,8 @@ HEADER_LINE = PREAMBLE_LINES + 1
 
 
 def landed_urls(spark: SparkSession, landing: str) -> DataFrame:
-    """(file_path, url) of every landed file, from the ``.url`` sidecars."""
-    sidecars = spark.read.format("text").option("pathGlobFilter", "*.csv.url").load(landing)
-    return sidecars.select(F.regexp_replace(F.col("_metadata.file_path"), r"\.url$", "").alias("file_path"),
-                           F.trim(F.col("value")).alias("url")).filter(F.col("url") != "")
+    """(file_path, url) of every landed file, from the landing folder's ``_urls`` table."""
+    return spark.read.parquet(f"{landing}/_urls").select("file_path", "url")
 
 
 def landed_lines(spark: SparkSession, landing: str, staging: str) -> DataFrame:
@@ -39,7 +38,8 @@ def landed_lines(spark: SparkSession, landing: str, staging: str) -> DataFrame:
     The raw lines are written to ``staging`` first so that numbering reads a
     stable copy.
     """
-    read_lines(spark, landing, "*.csv").write.mode("errorifexists").parquet(staging)
+    text = spark.read.format("text").option("recursiveFileLookup", "true").load(landing)
+    with_split_columns(text).write.mode("errorifexists").parquet(staging)
     return number_lines(spark.read.parquet(staging))
 
 
