@@ -32,18 +32,21 @@ def bucketed_row_number(df: DataFrame, keys: Sequence[str], order_cols: Sequence
     """Add ``out`` = 1-based position of each row within its key by ``order_cols``.
 
     ``bucket`` must not decrease when ``order_cols`` increase, and
-    ``order_cols`` must order the rows of a key totally.
+    ``order_cols`` must order the rows of a key totally. One window pass over
+    (key, bucket) gives positions and bucket sizes; the sizes of a key's
+    buckets, one row each, are summed in order to give each bucket's offset.
     """
     keys = list(keys)
     part = keys + [_BUCKET]
-    rows = df.withColumn(_BUCKET, bucket)
-    in_bucket = rows.withColumn("__pos", F.row_number().over(
-        Window.partitionBy(*part).orderBy(*order_cols)))
-    sizes = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("__size"))
+    w = Window.partitionBy(*part).orderBy(*order_cols)
+    whole = Window.partitionBy(*part)
+    ranked = df.withColumn(_BUCKET, bucket).select(
+        "*", F.row_number().over(w).alias("__pos"), F.count(F.lit(1)).over(whole).alias("__size"))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*part, F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
+    offsets = (ranked.filter(F.col("__pos") == 1)
+               .select(*part, F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset")))
     o = offsets.alias("o")
-    r = in_bucket.alias("r")
+    r = ranked.alias("r")
     joined = r.join(o, _null_safe_on(r, o, part), "inner")
     return joined.select(*[F.col(f"r.{c}") for c in df.columns],
                          (F.col("o.__offset") + F.col("r.__pos")).cast("bigint").alias(out))
@@ -55,24 +58,25 @@ def bucketed_lag(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
     The first row of a key gets NULLs. ``bucket`` must not decrease when
     ``order_cols`` increase, and ``order_cols`` must order a key's rows totally.
+    One window pass over (key, bucket) gives the in-bucket previous values and
+    each bucket's last values; a key's buckets, one row each, are ordered to
+    carry the last values of the previous bucket to the first row of the next.
     """
     keys = list(keys)
     part = keys + [_BUCKET]
-    rows = df.withColumn(_BUCKET, bucket)
-    w_in = Window.partitionBy(*part).orderBy(*order_cols)
-    local = rows.select(
-        *rows.columns,
-        (F.row_number().over(w_in) == 1).alias("__first"),
-        *[F.lag(v).over(w_in).alias(f"__lag_{v}") for v in value_cols])
-    last = rows.groupBy(*part).agg(
-        F.max_by(F.struct(*value_cols), F.struct(*order_cols)).alias("__last"))
-    w_b = Window.partitionBy(*keys).orderBy(_BUCKET)
-    carried = last.select(*part, F.lag("__last").over(w_b).alias("__carry"))
-    firsts = local.filter("__first").alias("r")
+    w = Window.partitionBy(*part).orderBy(*order_cols)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = F.struct(*value_cols)
+    local = df.withColumn(_BUCKET, bucket).select(
+        "*",
+        F.row_number().over(w).alias("__pos"),
+        F.lag(values).over(w).alias("__prev"),
+        F.last(values).over(whole).alias("__last"))
+    carried = (local.filter(F.col("__pos") == 1)
+               .select(*part, F.lag("__last").over(Window.partitionBy(*keys).orderBy(_BUCKET)).alias("__carry")))
+    r = local.alias("r")
     c = carried.alias("c")
-    first_rows = firsts.join(c, _null_safe_on(firsts, c, part), "inner").select(
-        *[F.col(f"r.{x}") for x in df.columns],
-        *[F.col(f"c.__carry.{v}").alias(prefix + v) for v in value_cols])
-    other_rows = local.filter(~F.col("__first")).select(
-        *df.columns, *[F.col(f"__lag_{v}").alias(prefix + v) for v in value_cols])
-    return first_rows.unionByName(other_rows)
+    joined = r.join(c, _null_safe_on(r, c, part), "inner")
+    prev = F.when(F.col("r.__pos") == 1, F.col("c.__carry")).otherwise(F.col("r.__prev"))
+    return joined.select(*[F.col(f"r.{x}") for x in df.columns],
+                         *[prev[v].alias(prefix + v) for v in value_cols])

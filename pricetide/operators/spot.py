@@ -67,13 +67,9 @@ select (select count(*) from spot_prices)
 def duplicate_rows(spot: DataFrame, id_bucket_width: int = ID_BUCKET_WIDTH) -> DataFrame:
     """Rows that repeat an earlier-saved observation, with their rank by id inside the repeat group.
 
-    Only groups with more than one row are numbered; a huge group is split
-    into id ranges so no single task sorts it whole.
+    A huge repeat group is split into id ranges so no single task sorts it whole.
     """
-    multi = (spot.groupBy(*SPOT_OBSERVATION_KEY).agg(F.count(F.lit(1)).alias("__n"))
-             .filter("__n > 1").drop("__n"))
-    repeated = spot.join(multi, SPOT_OBSERVATION_KEY, "left_semi")
-    ranked = bucketed_row_number(repeated, SPOT_OBSERVATION_KEY, ["id"],
+    ranked = bucketed_row_number(spot, SPOT_OBSERVATION_KEY, ["id"],
                                  F.floor(F.col("id") / F.lit(id_bucket_width)), out="dup_rank")
     return ranked.filter("dup_rank >= 2").select(*SPOT_COLUMNS, "dup_rank")
 
