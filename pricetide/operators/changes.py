@@ -331,3 +331,72 @@ l as (select *, lag(effective_date) over w as previous_date, lag(price_per_unit)
 select rate_code, effective_date, price_per_unit, previous_date, previous_price, conflicts
 from l where previous_price is not null and price_per_unit <> previous_price
 """
+
+
+# A price-list url holds its version and region as .../<yyyyMMddHHmmss>/<region>/...
+URL_VERSION_REGION = r"([0-9]{14})/([^/]+)/"
+
+
+def version_diff(odp: DataFrame, price_files: DataFrame) -> DataFrame:
+    """Rates added, removed, repriced and unchanged between consecutive price-list versions of a region.
+
+    A snapshot is every parsed row of the files of one (region, version),
+    region and version read from the file url; a rate's price in a snapshot
+    is its highest price there. Each snapshot is compared with the previous
+    version of the same region by a full outer join on the rate, so the work
+    is a shuffle on (region, version, rate) with no ordering of large groups.
+    Only versions with parsed rows are snapshots (a file still in the parse
+    backlog does not make its rates look removed); the first snapshot of a
+    region has no row.
+    """
+    files = price_files.select(F.col("id").alias("file_id"),
+                               F.regexp_extract("url", URL_VERSION_REGION, 1).alias("version"),
+                               F.regexp_extract("url", URL_VERSION_REGION, 2).alias("region"))
+    files = files.filter(F.col("version") != "")
+    snap = (odp.filter(F.col("rate_code").isNotNull() & F.col("price_per_unit").isNotNull())
+            .join(files, "file_id", "inner")
+            .groupBy("region", "version", "rate_code").agg(F.max("price_per_unit").alias("price")))
+    order = Window.partitionBy("region").orderBy("version")
+    versions = (snap.select("region", "version").distinct()
+                .withColumn("next_version", F.lead("version").over(order))
+                .withColumn("previous_version", F.lag("version").over(order)))
+    shifted = (snap.join(versions.filter(F.col("next_version").isNotNull()), ["region", "version"], "inner")
+               .select("region", F.col("next_version").alias("version"), "rate_code",
+                       F.col("price").alias("previous_price")))
+    pairs = snap.join(shifted, ["region", "version", "rate_code"], "full_outer")
+    counts = pairs.groupBy("region", "version").agg(
+        F.count_if(F.col("previous_price").isNull()).alias("rates_added"),
+        F.count_if(F.col("price").isNull()).alias("rates_removed"),
+        F.count_if(F.col("price") != F.col("previous_price")).alias("rates_repriced"),
+        F.count_if(F.col("price") == F.col("previous_price")).alias("rates_unchanged"))
+    return (counts.join(versions.filter(F.col("previous_version").isNotNull()), ["region", "version"], "inner")
+            .select("region", "version", "previous_version", "rates_added", "rates_removed", "rates_repriced",
+                    "rates_unchanged"))
+
+
+PRICE_LIST_VERSION_DIFF_SQL = """
+with files as (
+  select id as file_id, regexp_extract(url, '([0-9]{14})/([^/]+)/', 1) as version,
+         regexp_extract(url, '([0-9]{14})/([^/]+)/', 2) as region
+  from price_files),
+vf as (select * from files where version <> ''),
+snap as (select region, version, rate_code, max(price_per_unit) as price
+         from on_demand_prices p join vf using (file_id)
+         where rate_code is not null and price_per_unit is not null group by all),
+versions as (select region, version, lag(version) over (partition by region order by version) as previous_version
+             from (select distinct region, version from snap) v)
+select v.region, v.version, v.previous_version,
+       (select count(*) from snap c where c.region = v.region and c.version = v.version
+          and not exists (select 1 from snap p where p.region = v.region and p.version = v.previous_version
+                          and p.rate_code = c.rate_code)) as rates_added,
+       (select count(*) from snap p where p.region = v.region and p.version = v.previous_version
+          and not exists (select 1 from snap c where c.region = v.region and c.version = v.version
+                          and c.rate_code = p.rate_code)) as rates_removed,
+       (select count(*) from snap c join snap p on p.rate_code = c.rate_code
+          where c.region = v.region and c.version = v.version and p.region = v.region
+            and p.version = v.previous_version and c.price <> p.price) as rates_repriced,
+       (select count(*) from snap c join snap p on p.rate_code = c.rate_code
+          where c.region = v.region and c.version = v.version and p.region = v.region
+            and p.version = v.previous_version and c.price = p.price) as rates_unchanged
+from versions v where v.previous_version is not null
+"""

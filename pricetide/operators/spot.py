@@ -240,3 +240,27 @@ select s.id, s.instance_type, c.gpu_count, s.price, cast(s.price as double) / c.
 from spot_prices s join cat c on s.instance_type = c.instance_type
 where c.gpu_count > 0
 """
+
+
+def price_volatility(spot: DataFrame) -> DataFrame:
+    """Per day and series: number of price changes and the largest absolute and relative move.
+
+    Built on ``price_changes``; the relative move is against the previous
+    price and NULL when that was 0. Days without a change do not appear.
+    """
+    changes = price_changes(spot)
+    move = F.abs(F.col("price") - F.col("previous_price"))
+    rel = F.when(F.col("previous_price") != 0, move.cast("double") / F.col("previous_price").cast("double"))
+    return (changes.groupBy(F.to_date("ts").alias("obs_date"), *SPOT_SERIES_KEY)
+            .agg(F.count(F.lit(1)).alias("changes"), F.max(move).alias("max_move"),
+                 F.max(rel).alias("max_relative_move")))
+
+
+SPOT_PRICE_VOLATILITY_SQL = f"""
+select cast(ts as date) as obs_date, availability_zone, instance_type, product_description, count(*) as changes,
+       max(abs(price - previous_price)) as max_move,
+       max(case when previous_price <> 0 then cast(abs(price - previous_price) as double)
+                                              / cast(previous_price as double) end) as max_relative_move
+from ({SPOT_PRICE_CHANGES_SQL}) c
+group by 1, 2, 3, 4
+"""

@@ -304,3 +304,14 @@ def spot_discount_vs_on_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Daily spot ranges beside the on-demand hourly price in effect for the same type, region and OS."""
     t = Tables(spark, folder)
     return discount.spot_discount_vs_on_demand(t.spot_prices, t.on_demand_prices)
+
+
+def spot_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily count of price changes and largest move per spot series."""
+    return spot.price_volatility(Tables(spark, folder).spot_prices)
+
+
+def price_list_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates added, removed and repriced between consecutive price-list versions per region."""
+    t = Tables(spark, folder)
+    return changes.version_diff(t.on_demand_prices, t.price_files)
