@@ -59,19 +59,21 @@ def iso_utc_timestamp(c: str | Column) -> Column:
     return F.when(ok, wall.try_cast("timestamp_ntz"))
 
 
-def _unquote_field(f: Column) -> Column:
+def unquote_field(f: Column) -> Column:
+    """Value of one raw CSV field: outer quotes removed and doubled quotes undone when quoted."""
     quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
     inner = f.substr(F.lit(2), F.length(f) - F.lit(2))
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
-def csv_fields(c: str | Column) -> Column:
-    """Split one CSV line into its field values (quotes removed, doubled quotes undone).
+def csv_raw_fields(c: str | Column) -> Column:
+    """Split one CSV line into its raw fields (still quoted); ``size()`` is the field count."""
+    return F.regexp_extract_all(_col(c), F.lit(CSV_FIELD_PATTERN), F.lit(1))
 
-    The result has one element per field, so ``size()`` is the field count.
-    """
-    raw = F.regexp_extract_all(_col(c), F.lit(CSV_FIELD_PATTERN), F.lit(1))
-    return F.transform(raw, _unquote_field)
+
+def csv_fields(c: str | Column) -> Column:
+    """Split one CSV line into its field values (quotes removed, doubled quotes undone)."""
+    return F.transform(csv_raw_fields(c), unquote_field)
 
 
 def _row_text_field(c: Column) -> Column:

@@ -15,7 +15,7 @@ from pricetide.operators import ledger
 from pricetide.operators.spot import SPOT_COLUMNS
 from pricetide.operators.spot import dedup as dedup_rows
 from pricetide.operators.spot_pages import canonical_pages, first_items, page_items
-from pricetide.schemas import MAIN_SEARCH
+from pricetide.schemas import MAIN_SEARCH, SPOT_OBSERVATION_KEY
 from pricetide.session import checkpoint_dir
 from pricetide.sources.store import TableStore, with_new_ids
 
@@ -94,15 +94,37 @@ class SyncResult:
             "hours_queried bigint, prices_inserted bigint, duplicates_deleted bigint, elapsed_ms bigint")
 
 
+# Log note of a spot table version written by deduplication; the sync keeps
+# such a version free of repeats by appending only new observations.
+CLEAN_NOTE = "dedup"
+
+
 def dedup_table(store: TableStore, table: str = "spot_prices") -> int:
     """Write the deduplicated rows of ``table`` as its next version; returns the rows removed."""
     current = store.read(table)
     before = current.count()
-    version = store.write_version(table, dedup_rows(current), note="dedup")
+    version = store.write_version(table, dedup_rows(current), note=CLEAN_NOTE)
     after = store.spark.read.parquet(store.version_path(table, version)).count()
     return before - after
 
 
+def new_observations(rows: DataFrame, existing: DataFrame) -> DataFrame:
+    """Rows whose observation is in neither ``existing`` nor an earlier (smaller id) row of ``rows``.
+
+    ``existing`` is only read within the time range of ``rows`` (a pushed
+    filter), and only its rows matching a new key are carried to the final
+    anti join, so the cost follows the size of ``rows``, not of the table.
+    """
+    firsts = dedup_rows(rows)
+    bounds = firsts.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    if bounds["lo"] is None:
+        return firsts
+    keys = firsts.select(*SPOT_OBSERVATION_KEY)
+    hits = (existing.filter((F.col("ts") >= F.lit(bounds["lo"])) & (F.col("ts") <= F.lit(bounds["hi"])))
+            .select(*SPOT_OBSERVATION_KEY).join(keys, SPOT_OBSERVATION_KEY, "left_semi").distinct())
+    return firsts.join(hits, SPOT_OBSERVATION_KEY, "left_anti")
+
+
 def run_spot_sync(spark: SparkSession, store: TableStore, spot_pages: DataFrame,
                   as_of: dt.date = ledger.DEFAULT_AS_OF, batch_hours: int = ledger.BATCH_HOURS) -> SyncResult:
     """One hourly spot sync against the tables of ``store``.
@@ -110,9 +132,16 @@ def run_spot_sync(spark: SparkSession, store: TableStore, spot_pages: DataFrame,
     Steps: plan the newest missing hours (frozen in a table under the
     checkpoint folder, because appending the ledger changes the plan), keep
     the first readable item per (type, product) of each planned hour,
-    quarantine unreadable chosen items, append prices with new ids, append
-    one ledger row per planned hour even without prices, then deduplicate
-    the price table into a new version.
+    quarantine unreadable chosen items, give the prices new ids, append one
+    ledger row per planned hour even without prices, and deduplicate.
+
+    Deduplication keeps the lowest id per observation. When the current
+    price-table version was written by deduplication it holds no repeats, so
+    only the new rows can repeat anything: they are checked against the
+    table within their own time range and only new observations are
+    appended (the same rows and counts as appending all and deduplicating,
+    without rewriting the table). Otherwise all rows are appended and the
+    whole table is deduplicated into a new version.
     """
     started = time.monotonic()
     run_dir = f"{checkpoint_dir(spark)}/spot-sync-{uuid.uuid4().hex}"
@@ -135,12 +164,22 @@ def run_spot_sync(spark: SparkSession, store: TableStore, spot_pages: DataFrame,
             "observed_at", F.col("price_text").alias("price")))
 
     spot = store.read("spot_prices")
-    new_rows = with_new_ids(good.select(*SPOT_COLUMNS[1:]), spot)
-    inserted = good.count()
-    store.append("spot_prices", new_rows)
+    with_new_ids(good.select(*SPOT_COLUMNS[1:]), spot).write.parquet(f"{run_dir}/new_rows")
+    new_rows = spark.read.parquet(f"{run_dir}/new_rows")
+    inserted = new_rows.count()
+    if store.current_note("spot_prices") == CLEAN_NOTE:
+        kept = new_observations(new_rows, spot)
+        kept.write.parquet(f"{run_dir}/kept_rows")
+        kept = spark.read.parquet(f"{run_dir}/kept_rows")
+        removed = inserted - kept.count()
+        store.append("spot_prices", kept.select(*SPOT_COLUMNS))
+    else:
+        store.append("spot_prices", new_rows)
+        removed = None
     store.append("query_runs", with_new_ids(planned.select("start_time", F.lit(MAIN_SEARCH).alias("search")),
                                             runs))
-    removed = dedup_table(store, "spot_prices")
+    if removed is None:
+        removed = dedup_table(store, "spot_prices")
     return SyncResult(hours, inserted, removed, int((time.monotonic() - started) * 1000))
 
 

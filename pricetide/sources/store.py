@@ -47,6 +47,14 @@ class TableStore:
                 return None
             raise
 
+    def current_note(self, name: str) -> str | None:
+        """Note logged with the current version of ``name`` (who wrote it), or None."""
+        version = self.current_version(name)
+        if version is None:
+            return None
+        log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(name))
+        return log.filter(F.col("version") == version).select("note").first()["note"]
+
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 

@@ -122,3 +122,26 @@ def test_landed_file_ingest_numbers_lines_and_skips_known_urls(spark, store, scr
     assert [r.line for r in lines] == ['"X","Hrs"', "", '"Y","Hrs"']
     assert min(r.id for r in lines) > 100
     assert price_sync.ingest_landed_files(spark, store, landing) == (0, 0)
+
+
+def test_second_sync_on_clean_table_appends_only_new_observations(spark, store):
+    t = Tables(spark, data_dir("sf0.01"))
+    for name in ["spot_prices", "query_runs"]:
+        store.write_version(name, getattr(t, name))
+    first = spot_sync.run_spot_sync(spark, store, t.spot_pages)
+    version = store.current_version("spot_prices")
+    # Land the first sync's hours again under a later window so the second sync re-reads known prices.
+    before = store.read("spot_prices").count()
+    runs = store.read("query_runs")
+    expected_rows = spot_sync.sync_rows(spark, runs, t.spot_pages, as_of=dt.date(2026, 9, 20))
+    existing = store.read("spot_prices").select(*spot.SPOT_OBSERVATION_KEY)
+    union = existing.unionByName(expected_rows.select(*spot.SPOT_OBSERVATION_KEY))
+    expected_removed = union.count() - union.distinct().count()
+    second = spot_sync.run_spot_sync(spark, store, t.spot_pages, as_of=dt.date(2026, 9, 20))
+    assert store.current_version("spot_prices") == version  # no rewrite
+    assert second.prices_inserted == expected_rows.count()
+    assert second.duplicates_deleted == expected_removed
+    after = store.read("spot_prices")
+    assert after.count() == before + second.prices_inserted - second.duplicates_deleted
+    assert spot.duplicate_count(after).first()[0] == 0
+    assert first.hours_queried == 250
