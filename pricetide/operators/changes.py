@@ -114,16 +114,24 @@ _CUT_COLUMNS = ["instance_type", "min_price", "max_price", "set_count", "effecti
                 "offering_class", "current_generation", "tenancy", "operating_system", "license_model"]
 
 
-def price_cuts(odp: DataFrame) -> DataFrame:
+def largest_spread_first(df: DataFrame, then: list[str]) -> DataFrame:
+    """Order a report by price spread (max - min) descending, then by ``then`` ascending, nulls last."""
+    spread = F.abs(F.col("max_price") - F.col("min_price"))
+    return df.orderBy(spread.desc_nulls_first(), *[F.col(c).asc_nulls_last() for c in then])
+
+
+def price_cuts(odp: DataFrame, ordered: bool = False) -> DataFrame:
     """Price range and full history of g4 RHEL No-Upfront hourly one-year GPU offer groups.
 
     The group filters are on group columns, so they are applied to both sides
-    of the join and reach the parquet scan.
+    of the join and reach the parquet scan. With ``ordered`` the rows come
+    largest spread first, then by group columns and effective date.
     """
     groups = group_summary(odp.filter(_price_cut_filter()))
     detail = odp.filter(_price_cut_filter() & _not_null(PRICE_GROUP_KEY11)).select(
         *PRICE_GROUP_KEY11, "effective_date", "price_per_unit")
-    return groups.join(detail, PRICE_GROUP_KEY11, "inner").select(*_CUT_COLUMNS)
+    out = groups.join(detail, PRICE_GROUP_KEY11, "inner").select(*_CUT_COLUMNS)
+    return largest_spread_first(out, PRICE_GROUP_KEY11 + ["effective_date"]) if ordered else out
 
 
 _PRICE_CUT_GROUPS_SQL = f"""
@@ -143,9 +151,10 @@ where starts_with(g.instance_type, 'g4') and g.operating_system = 'RHEL' and g.p
 """
 
 
-def recent_price_changes(odp: DataFrame, cutoff: dt.date = RECENT_CUTOFF) -> DataFrame:
+def recent_price_changes(odp: DataFrame, cutoff: dt.date = RECENT_CUTOFF, ordered: bool = False) -> DataFrame:
     """The price-cut history restricted to rows effective strictly after ``cutoff``."""
-    return price_cuts(odp).filter(F.col("effective_date") > F.lit(cutoff))
+    out = price_cuts(odp).filter(F.col("effective_date") > F.lit(cutoff))
+    return largest_spread_first(out, PRICE_GROUP_KEY11 + ["effective_date"]) if ordered else out
 
 
 RECENT_PRICE_CHANGES_SQL = f"""
@@ -153,7 +162,8 @@ select * from ({PRICE_CUTS_SQL}) c where effective_date > date '2023-01-01'
 """
 
 
-def changed_group_history(odp: DataFrame, cutoff: dt.date = CHANGED_GROUP_CUTOFF) -> DataFrame:
+def changed_group_history(odp: DataFrame, cutoff: dt.date = CHANGED_GROUP_CUTOFF,
+                          ordered: bool = False) -> DataFrame:
     """Full history of RHEL dedicated hourly GPU groups whose price varied and that changed recently.
 
     One aggregation over the rows of the kept groups computes the GPU-row
@@ -174,9 +184,12 @@ def changed_group_history(odp: DataFrame, cutoff: dt.date = CHANGED_GROUP_CUTOFF
         .drop("__latest"))
     detail = rows.filter(_not_null(PRICE_GROUP_KEY10)).select(*PRICE_GROUP_KEY10, "effective_date",
                                                                "price_per_unit")
-    return groups.join(detail, PRICE_GROUP_KEY10, "inner").select(
+    out = groups.join(detail, PRICE_GROUP_KEY10, "inner").select(
         "instance_type", "effective_date", "price_per_unit", "min_price", "max_price", "set_count",
         *[c for c in PRICE_GROUP_KEY10 if c != "instance_type"])
+    if ordered:
+        out = out.orderBy(*[F.col(c).asc_nulls_last() for c in PRICE_GROUP_KEY10 + ["effective_date"]])
+    return out
 
 
 _K10_JOIN = " and ".join(f"g.{k} = p.{k}" for k in PRICE_GROUP_KEY10)
@@ -196,7 +209,7 @@ where exists (select 1 from r r2 where r2.effective_date > date '2022-01-01' and
 
 
 def price_differentials(odp: DataFrame, price_files: DataFrame,
-                        from_date: dt.date = DIFFERENTIALS_FROM) -> DataFrame:
+                        from_date: dt.date = DIFFERENTIALS_FROM, ordered: bool = False) -> DataFrame:
     """Prices of varying GPU groups from ``from_date`` on, traced to their price-list file version.
 
     The detail join ignores the unit, so a row pairs with every group that
@@ -208,11 +221,13 @@ def price_differentials(odp: DataFrame, price_files: DataFrame,
               .select(*key_no_unit, "effective_date", "price_per_unit", "file_id"))
     versions = price_files.select(F.col("id").alias("file_id"),
                                   first_match("url", "[0-9]{14}").alias("file_version"))
-    return (groups.join(detail, key_no_unit, "inner")
-            .join(versions, "file_id", "inner")
-            .select("instance_type", "file_version", "effective_date", "price_per_unit", "min_price",
-                    "max_price", "unit", "term_type", "lease_contract_length", "purchase_option",
-                    "offering_class", "current_generation", "tenancy", "operating_system", "license_model"))
+    out = (groups.join(detail, key_no_unit, "inner")
+           .join(versions, "file_id", "inner")
+           .select("instance_type", "file_version", "effective_date", "price_per_unit", "min_price",
+                   "max_price", "unit", "term_type", "lease_contract_length", "purchase_option",
+                   "offering_class", "current_generation", "tenancy", "operating_system", "license_model"))
+    return largest_spread_first(out, key_no_unit[:1] + ["unit"] + key_no_unit[2:] + ["effective_date"]) \
+        if ordered else out
 
 
 _KNU_JOIN = " and ".join(f"g.{k} = p.{k}" for k in PRICE_GROUP_KEY11 if k != "unit")

@@ -127,14 +127,18 @@ class PriceListSyncResult:
                                      "rows_parsed bigint, files_rejected bigint")
 
 
-def run_price_list_sync(spark: SparkSession, store: TableStore, landing: str) -> PriceListSyncResult:
+def run_price_list_sync(spark: SparkSession, store: TableStore, landing: str,
+                        batch_size: int | None = None) -> PriceListSyncResult:
     """End-to-end sync: urls to fetch from the index, store the landed ones, parse the backlog.
 
     The price-list service is represented by ``store.offer_index_docs`` and
     by the files already downloaded into ``landing``; only landed files whose
-    url is among the urls to fetch are stored.
+    url is among the urls to fetch are stored. ``batch_size`` limits one sync
+    to the newest that many urls (by effective date, then url).
     """
     wanted = urls_to_fetch(store.read("offer_index_docs"), store.read("price_files"))
+    if batch_size is not None:
+        wanted = wanted.orderBy(F.col("effective_date").desc(), "file_url").limit(batch_size)
     n_wanted = wanted.count()
     run = f"{checkpoint_dir(spark)}/price-list-sync-{uuid.uuid4().hex}"
     wanted.write.parquet(f"{run}/wanted")

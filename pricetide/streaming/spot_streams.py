@@ -45,11 +45,12 @@ def run_spot_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     Within a micro-batch repeats collapse to ``min(id)`` by aggregation; rows
     whose observation was emitted by an earlier batch are dropped by an
-    anti join against the emitted-keys table, read only for the dates the
-    batch touches, so rows arriving weeks late are still matched. Output rows
-    go to ``out/rows``. Returns the started query.
+    anti join against the emitted-keys table kept in the checkpoint folder,
+    read only for the dates the batch touches, so rows arriving weeks late
+    are still matched. Output rows go to ``out/rows``. Returns the started
+    query.
     """
-    emitted = EmittedKeys(spark, f"{out}/emitted_keys", SPOT_OBSERVATION_KEY, F.to_date("ts"))
+    emitted = EmittedKeys(spark, f"{checkpoint}/emitted_keys", SPOT_OBSERVATION_KEY, F.to_date("ts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy(*SPOT_OBSERVATION_KEY).agg(F.min("id").alias("id"))
@@ -75,7 +76,7 @@ def run_spot_pages(spark: SparkSession, source: str, out: str, checkpoint: str,
     batch already emitted that page. Typed rows go to ``out/rows``,
     unreadable items with their reason to ``out/quarantine``.
     """
-    emitted = EmittedKeys(spark, f"{out}/emitted_pages", PAGE_KEY, F.to_date("start_time"))
+    emitted = EmittedKeys(spark, f"{checkpoint}/emitted_pages", PAGE_KEY, F.to_date("start_time"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_pages = emitted.keep_new(canonical_pages(batch), batch_id)

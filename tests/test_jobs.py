@@ -145,3 +145,34 @@ def test_second_sync_on_clean_table_appends_only_new_observations(spark, store):
     assert after.count() == before + second.prices_inserted - second.duplicates_deleted
     assert spot.duplicate_count(after).first()[0] == 0
     assert first.hours_queried == 250
+
+
+def test_exports_and_small_jobs(spark, store, scratch_dir):
+    from pricetide.operators import pricelist
+    from pricetide.plans import exports
+
+    t = Tables(spark, data_dir("sf0.001"))
+    for name in ["price_rows", "price_files", "query_runs"]:
+        store.write_version(name, getattr(t, name))
+    expected_bad = pricelist.quarantine(t.price_rows, t.price_files).count()
+    assert exports.quarantine_unparsable_lines(store) == expected_bad
+    assert exports.quarantine_unparsable_lines(store) == 0
+
+    out = os.path.join(scratch_dir, f"prov-{uuid.uuid4().hex}")
+    exports.export_provenance_lines(t.price_rows, out)
+    back = spark.read.text(out)
+    assert back.count() == t.price_rows.count()
+    assert sorted(r.value for r in back.collect()) == sorted(
+        r.line for r in pricelist.row_provenance(t.price_rows).collect())
+
+    n_rows, n_bad = exports.ingest_spot_pages(store, t.spot_pages)
+    assert n_rows == store.read("spot_page_rows").count()
+
+    missing = ledger.hours_to_fetch(spark, store.read("query_runs")).count()
+    added = exports.append_ledger_rows(spark, store)
+    assert ledger.hours_to_fetch(spark, store.read("query_runs")).count() == missing - added
+
+    js = os.path.join(scratch_dir, f"gpu-{uuid.uuid4().hex}")
+    exports.export_gpu_types(t.instance_types, js)
+    listed = spark.read.json(js).first()["gpuInstances"]
+    assert listed == sorted(listed) and all(x[:2] in ("p4", "p3", "g3", "g4", "g5") for x in listed)

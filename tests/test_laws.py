@@ -135,3 +135,16 @@ def test_sync_rows_follow_fetch_order(spark):
     assert first[(None, "Linux/UNIX")].price == "1.0"
     rows, bad = spot_pages.flatten_pages(pages)
     assert rows.count() == 4 and bad.count() == 1
+
+
+def test_ordered_reports_keep_rows_and_order(spark):
+    from pricetide.operators import changes
+    t = Tables(spark, data_dir("sf0.01"))
+    plain = changes.price_cuts(t.on_demand_prices)
+    ordered = changes.price_cuts(t.on_demand_prices, ordered=True).collect()
+    assert len(ordered) == plain.count()
+    spreads = [abs(r.max_price - r.min_price) for r in ordered if r.max_price is not None]
+    assert spreads == sorted(spreads, reverse=True)
+    diffs = changes.price_differentials(t.on_demand_prices, t.price_files, ordered=True).collect()
+    spreads = [r.max_price - r.min_price for r in diffs]
+    assert spreads == sorted(spreads, reverse=True)
