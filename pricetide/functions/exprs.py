@@ -25,6 +25,11 @@ CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 ROW_TEXT_QUOTE_TRIGGER = r'[",\\()\t\n\x0B\f\r ]'
 
 
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive datetime, built from its text so no time zone is applied."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

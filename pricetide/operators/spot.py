@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.exprs import ntz_literal
 from pricetide.operators.ordered import bucketed_lag, bucketed_row_number
 from pricetide.schemas import SPOT_OBSERVATION_KEY, SPOT_SERIES_KEY
 
@@ -120,8 +121,8 @@ def rows_on_date(spot: DataFrame, day: dt.date = dt.date(2026, 8, 15), availabil
     """
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
-    return (spot.filter((F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
-                        & (F.col("ts") < F.lit(end).cast("timestamp_ntz"))
+    return (spot.filter((F.col("ts") >= ntz_literal(start))
+                        & (F.col("ts") < ntz_literal(end))
                         & (F.col("availability_zone") == availability_zone)
                         & (F.col("instance_type") == instance_type)
                         & (F.col("product_description") == product_description))

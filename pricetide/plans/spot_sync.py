@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.exprs import iso_utc_timestamp, plain_decimal
+from pricetide.functions.exprs import iso_utc_timestamp, ntz_literal, plain_decimal
 from pricetide.operators import ledger
 from pricetide.operators.spot import SPOT_COLUMNS
 from pricetide.operators.spot import dedup as dedup_rows
@@ -120,7 +120,7 @@ def new_observations(rows: DataFrame, existing: DataFrame) -> DataFrame:
     if bounds["lo"] is None:
         return firsts
     keys = firsts.select(*SPOT_OBSERVATION_KEY)
-    hits = (existing.filter((F.col("ts") >= F.lit(bounds["lo"])) & (F.col("ts") <= F.lit(bounds["hi"])))
+    hits = (existing.filter((F.col("ts") >= ntz_literal(bounds["lo"])) & (F.col("ts") <= ntz_literal(bounds["hi"])))
             .select(*SPOT_OBSERVATION_KEY).join(keys, SPOT_OBSERVATION_KEY, "left_semi").distinct())
     return firsts.join(hits, SPOT_OBSERVATION_KEY, "left_anti")
 
