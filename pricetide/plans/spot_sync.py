@@ -188,7 +188,7 @@ def backfill(spark: SparkSession, store: TableStore, spot_pages: DataFrame,
              max_syncs: int = 100) -> DataFrame:
     """Repeat the spot sync until no hour of the window is missing from the ledger.
 
-    Every sync ledgers all its planned hours, so each round shrinks the
+    Every sync ledgers all its planned hours, so each sync shrinks the
     missing set by up to ``batch_hours``; ``max_syncs`` guards against a
     ledger that cannot be appended to. Returns one summary row per sync.
     """
