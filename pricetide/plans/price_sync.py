@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.joins import broadcast_if_small
-from pricetide.operators.pricelist import parse_backlog_with_verdicts, urls_to_fetch
+from pricetide.operators.ledger import unparsed_files
+from pricetide.operators.pricelist import file_layouts, tokenize_lines, urls_to_fetch, whole_file_verdicts
 from pricetide.session import checkpoint_dir
 from pricetide.sources.landed import number_lines, with_split_columns
 from pricetide.sources.store import TableStore, with_new_ids
@@ -95,7 +96,9 @@ def parse_backlog_job(spark: SparkSession, store: TableStore) -> tuple[int, int]
     """
     run = f"{checkpoint_dir(spark)}/backlog-parse-{uuid.uuid4().hex}"
     odp = store.read("on_demand_prices")
-    rows, rejected = parse_backlog_with_verdicts(spark, store.read("price_files"), store.read("price_rows"), odp)
+    backlog = unparsed_files(spark, store.read("price_files"), odp)
+    tokenize_lines(store.read("price_rows"), file_layouts(backlog)).write.parquet(f"{run}/lines")
+    rows, rejected = whole_file_verdicts(spark.read.parquet(f"{run}/lines"))
     rows.write.parquet(f"{run}/rows")
     rejected.write.parquet(f"{run}/rejected")
     rows = spark.read.parquet(f"{run}/rows")
