@@ -148,3 +148,19 @@ def test_ordered_reports_keep_rows_and_order(spark):
     diffs = changes.price_differentials(t.on_demand_prices, t.price_files, ordered=True).collect()
     spreads = [r.max_price - r.min_price for r in diffs]
     assert spreads == sorted(spreads, reverse=True)
+
+
+def test_recent_price_changes_filter_form_equals_exists_form(spark):
+    from pricetide.operators import changes
+    folder = data_dir("sf0.01")
+    keys = changes.PRICE_GROUP_KEY11
+    exists_form = f"""
+    with cuts as ({changes.PRICE_CUTS_SQL}),
+    recent as (select * from on_demand_prices where effective_date > date '2023-01-01')
+    select * from cuts c
+    where exists (select 1 from recent r where {" and ".join(f"r.{k} = c.{k}" for k in keys)}
+                  and r.effective_date = c.effective_date and r.price_per_unit is not distinct from c.price_per_unit)
+    """
+    from tests.support import diff
+    problem = diff(reports.recent_price_changes(spark, folder), duck(folder), exists_form)
+    assert problem is None, problem
