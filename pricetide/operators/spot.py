@@ -214,12 +214,20 @@ def approx_price_quantiles(spot: DataFrame, accuracy: int = 10_000) -> DataFrame
                     F.col("q")[2].cast("decimal(19,5)").alias("p99")))
 
 
-def approx_distinct_keys(spot: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per date: exact row count and HyperLogLog++ estimates of distinct series and observations."""
+def approx_distinct_keys(spot: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per date: exact row count and HyperLogLog estimates of distinct series and observations.
+
+    Each map task builds one mergeable HLL sketch per date (2^lg_config_k
+    buckets, relative standard error about 1.04 / 2^(lg_config_k/2), 0.8% at
+    the default); only sketches are shuffled.
+    """
+    def estimate(cols):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*cols), lg_config_k))
+
     return (spot.groupBy(F.to_date("ts").alias("obs_date"))
             .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.approx_count_distinct(F.xxhash64(*SPOT_SERIES_KEY), rsd).alias("series"),
-                 F.approx_count_distinct(F.xxhash64(*SPOT_OBSERVATION_KEY), rsd).alias("observations")))
+                 estimate(SPOT_SERIES_KEY).alias("series"),
+                 estimate(SPOT_OBSERVATION_KEY).alias("observations")))
 
 
 def gpu_hour_prices(spot: DataFrame, instance_types: DataFrame) -> DataFrame:
