@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.exprs import ntz_literal
-from pricetide.operators.ordered import bucketed_lag, bucketed_row_number
+from pricetide.operators.ordered import bucketed_lag, bucketed_row_number, range_buckets
 from pricetide.schemas import SPOT_OBSERVATION_KEY, SPOT_SERIES_KEY
 
 SPOT_COLUMNS = ["id", "ts", "availability_zone", "instance_type", "product_description", "price"]
@@ -68,7 +68,8 @@ select (select count(*) from spot_prices)
 def duplicate_rows(spot: DataFrame, id_bucket_width: int = ID_BUCKET_WIDTH) -> DataFrame:
     """Rows that repeat an earlier-saved observation, with their rank by id inside the repeat group.
 
-    A huge repeat group is split into id ranges so no single task sorts it whole.
+    A huge repeat group is split into id ranges of at most ``id_bucket_width``
+    ids (ids are unique), so no single task sorts more than that many rows.
     """
     ranked = bucketed_row_number(spot, SPOT_OBSERVATION_KEY, ["id"],
                                  F.floor(F.col("id") / F.lit(id_bucket_width)), out="dup_rank")
@@ -141,12 +142,13 @@ def price_changes(spot: DataFrame) -> DataFrame:
     """Each time a zone/type/product series moved to a different price.
 
     Distinct (ts, price) pairs of a series are ordered by ts then price; a row
-    is emitted where the price differs from the preceding pair's. Series are
-    split by hour so a very long series is not ordered in one task.
+    is emitted where the price differs from the preceding pair's. Pairs are
+    range-partitioned on (series, ts, price), so a very long series is split
+    over several tasks with even sizes, however its rows spread over time.
     """
     pairs = spot.select(*SPOT_SERIES_KEY, "ts", "price").distinct()
-    with_prev = bucketed_lag(pairs, SPOT_SERIES_KEY, ["ts", "price"], F.date_trunc("hour", "ts"),
-                             ["ts", "price"])
+    ranged, bucket = range_buckets(pairs, SPOT_SERIES_KEY, ["ts", "price"])
+    with_prev = bucketed_lag(ranged, SPOT_SERIES_KEY, ["ts", "price"], bucket, ["ts", "price"])
     return (with_prev.filter(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price")))
             .select(*SPOT_SERIES_KEY, "ts", "price", "previous_ts", "previous_price"))
 
