@@ -31,3 +31,15 @@ def test_bucketed_lag_equals_window(spark):
     w = Window.partitionBy("k").orderBy("id")
     expected = df.select("*", F.lag("id").over(w).alias("previous_id"), F.lag("v").over(w).alias("previous_v"))
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(expected), key=repr)
+
+
+def test_range_buckets_split_a_hot_key_and_keep_lag_exact(spark):
+    from pricetide.operators.ordered import range_buckets
+    df = _rows(spark)
+    ranged, bucket = range_buckets(df, ["k"], ["id"], partitions=7)
+    hot_buckets = ranged.filter("k = 'hot'").select(bucket).distinct().count()
+    assert hot_buckets > 1
+    got = bucketed_lag(ranged, ["k"], ["id"], bucket, ["v"]).drop("__range_bucket")
+    w = Window.partitionBy("k").orderBy("id")
+    expected = df.select("*", F.lag("v").over(w).alias("previous_v"))
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(expected), key=repr)
