@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pricetide.operators import ledger, pricelist
 from pricetide.operators.spot_pages import flatten_pages
 from pricetide.operators.watchlist import gpu_type_catalog
+from pricetide.session import checkpoint_dir
 from pricetide.sources.store import TableStore, with_new_ids
 
 
@@ -58,12 +60,12 @@ def ingest_spot_pages(store: TableStore, spot_pages: DataFrame) -> tuple[int, in
 def append_ledger_rows(spark: SparkSession, store: TableStore, as_of: dt.date = ledger.DEFAULT_AS_OF,
                        batch_hours: int = ledger.BATCH_HOURS) -> int:
     """Record the next batch of hours in ``query_runs`` with new unique ids; returns the rows added."""
-    runs = store.read("query_runs")
-    batch = ledger.ledger_rows_for_batch(spark, runs, as_of, batch_hours).cache()
-    n = batch.count()
-    store.append("query_runs", with_new_ids(batch, runs).select("id", "start_time", "search"))
-    batch.unpersist()
-    return n
+    run = f"{checkpoint_dir(spark)}/ledger-append-{uuid.uuid4().hex}"
+    batch = ledger.ledger_rows_for_batch(spark, store.read("query_runs"), as_of, batch_hours)
+    with_new_ids(batch, store.next_id("query_runs")).select("id", "start_time", "search").write.parquet(run)
+    rows = spark.read.parquet(run)
+    store.append("query_runs", rows)
+    return rows.count()
 
 
 def export_gpu_types(instance_types: DataFrame, path: str) -> None:

@@ -70,20 +70,20 @@ def ingest_landed_files(spark: SparkSession, store: TableStore, landing: str,
     the order of url and line number.
     """
     run = f"{checkpoint_dir(spark)}/landed-ingest-{uuid.uuid4().hex}"
-    files_table = store.read("price_files")
-    new_landed_files(spark, landing, files_table, f"{run}/lines", only_urls).write.parquet(f"{run}/new")
+    new_landed_files(spark, landing, store.read("price_files"), f"{run}/lines", only_urls).write.parquet(f"{run}/new")
     new = spark.read.parquet(f"{run}/new")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    records = with_new_ids(new.select("url", "header").distinct().orderBy("url"), files_table).select(
+    records = with_new_ids(new.select("url", "header").distinct().orderBy("url"), store.next_id("price_files")).select(
         "id", F.lit(now).cast("timestamp_ntz").alias("created_at"), "header", "url")
     records.write.parquet(f"{run}/records")
     records = spark.read.parquet(f"{run}/records")
     lines = (new.join(broadcast_if_small(records.select(F.col("id").alias("file_id"), "url")), "url", "inner")
              .select("file_id", F.lit(now).cast("timestamp_ntz").alias("created_at"), "line", "line_no"))
-    stored_lines = with_new_ids(lines.orderBy("file_id", "line_no").drop("line_no"), store.read("price_rows"))
+    with_new_ids(lines.orderBy("file_id", "line_no").drop("line_no"), store.next_id("price_rows")).select(
+        "id", "file_id", "created_at", "line").write.parquet(f"{run}/lines_with_ids")
     n_files, n_lines = records.count(), new.count()
     store.append("price_files", records)
-    store.append("price_rows", stored_lines.select("id", "file_id", "created_at", "line"))
+    store.append("price_rows", spark.read.parquet(f"{run}/lines_with_ids"))
     return n_files, n_lines
 
 
@@ -106,9 +106,10 @@ def parse_backlog_job(spark: SparkSession, store: TableStore) -> tuple[int, int]
     batch_time = dt.datetime.now(dt.timezone.utc)
     typed = with_new_ids(rows.select(
         F.lit(batch_time).cast("timestamp").alias("created_at"), "file_id", "row_id",
-        *[c for c in rows.columns if c not in ("file_id", "row_id")]), odp)
+        *[c for c in rows.columns if c not in ("file_id", "row_id")]), store.next_id("on_demand_prices"))
+    typed.select(*odp.columns).write.parquet(f"{run}/typed")
     n_rows, n_rejected = rows.count(), rejected.count()
-    store.append("on_demand_prices", typed.select(*odp.columns))
+    store.append("on_demand_prices", spark.read.parquet(f"{run}/typed"))
     if n_rejected:
         store.append("price_file_quarantine", rejected.withColumn(
             "rejected_at", F.lit(batch_time).cast("timestamp")))

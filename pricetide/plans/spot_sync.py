@@ -100,10 +100,16 @@ CLEAN_NOTE = "dedup"
 
 
 def dedup_table(store: TableStore, table: str = "spot_prices") -> int:
-    """Write the deduplicated rows of ``table`` as its next version; returns the rows removed."""
+    """Write the deduplicated rows of ``table`` as its next version; returns the rows removed.
+
+    The new version is range-partitioned and sorted by ``ts`` so that files
+    and row groups cover narrow time ranges, which lets time filters (such as
+    the sync's check of new rows) skip most of the table.
+    """
     current = store.read(table)
     before = current.count()
-    version = store.write_version(table, dedup_rows(current), note=CLEAN_NOTE)
+    clustered = dedup_rows(current).repartitionByRange("ts").sortWithinPartitions("ts", "id")
+    version = store.write_version(table, clustered, note=CLEAN_NOTE)
     after = store.spark.read.parquet(store.version_path(table, version)).count()
     return before - after
 
@@ -164,7 +170,7 @@ def run_spot_sync(spark: SparkSession, store: TableStore, spot_pages: DataFrame,
             "observed_at", F.col("price_text").alias("price")))
 
     spot = store.read("spot_prices")
-    with_new_ids(good.select(*SPOT_COLUMNS[1:]), spot).write.parquet(f"{run_dir}/new_rows")
+    with_new_ids(good.select(*SPOT_COLUMNS[1:]), store.next_id("spot_prices")).write.parquet(f"{run_dir}/new_rows")
     new_rows = spark.read.parquet(f"{run_dir}/new_rows")
     inserted = new_rows.count()
     if store.current_note("spot_prices") == CLEAN_NOTE:
@@ -176,8 +182,9 @@ def run_spot_sync(spark: SparkSession, store: TableStore, spot_pages: DataFrame,
     else:
         store.append("spot_prices", new_rows)
         removed = None
-    store.append("query_runs", with_new_ids(planned.select("start_time", F.lit(MAIN_SEARCH).alias("search")),
-                                            runs))
+    with_new_ids(planned.select("start_time", F.lit(MAIN_SEARCH).alias("search")),
+                 store.next_id("query_runs")).write.parquet(f"{run_dir}/ledger_rows")
+    store.append("query_runs", spark.read.parquet(f"{run_dir}/ledger_rows"))
     if removed is None:
         removed = dedup_table(store, "spot_prices")
     return SyncResult(hours, inserted, removed, int((time.monotonic() - started) * 1000))

@@ -1,11 +1,12 @@
 """Versioned parquet tables in one warehouse folder.
 
 Each table lives in ``<root>/<table>/`` as numbered version folders
-(``v000001``...) plus a small ``_versions`` parquet log with one row per
-committed version. A job writes a new version folder completely, then
-appends its log row; readers take the highest logged version, so a job that
-dies midway leaves the previous version current and a table is never
-overwritten while it is read. Appends add files to the current version.
+(``v000001``...) plus a small ``_versions`` parquet log. A job writes a new
+version folder completely, then appends its log row; readers take the
+highest logged version, so a job that dies midway leaves the previous version
+current and a table is never overwritten while it is read. Appends add files
+to the current version and log a row too. Log rows carry the highest ``id``
+written, so new ids are allocated without scanning the table.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("note", T.StringType()),
+    T.StructField("max_id", T.LongType()),
 ])
 
 
@@ -37,23 +39,29 @@ class TableStore:
     def version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
 
-    def current_version(self, name: str) -> int | None:
-        """Highest committed version of ``name``, or None when the table has none."""
+    def _log(self, name: str) -> DataFrame | None:
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(name))
-            return log.agg(F.max("version")).first()[0]
+            log.limit(1).count()
+            return log
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
 
+    def current_version(self, name: str) -> int | None:
+        """Highest committed version of ``name``, or None when the table has none."""
+        log = self._log(name)
+        return None if log is None else log.agg(F.max("version")).first()[0]
+
     def current_note(self, name: str) -> str | None:
-        """Note logged with the current version of ``name`` (who wrote it), or None."""
+        """Note of the version-creating log row of the current version of ``name``, or None."""
         version = self.current_version(name)
         if version is None:
             return None
-        log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(name))
-        return log.filter(F.col("version") == version).select("note").first()["note"]
+        rows = (self._log(name).filter((F.col("version") == version) & (F.col("note") != "append"))
+                .select("note").collect())
+        return rows[0]["note"] if rows else None
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
@@ -65,30 +73,60 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(self.version_path(name, version))
 
+    def _commit(self, name: str, version: int, note: str, max_id: int | None) -> None:
+        entry = self.spark.createDataFrame(
+            [(version, self.version_path(name, version), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+              note, max_id)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
+
+    @staticmethod
+    def _max_id(df: DataFrame) -> int | None:
+        return df.agg(F.max("id")).first()[0] if "id" in df.columns else None
+
     def write_version(self, name: str, df: DataFrame, note: str = "") -> int:
         """Write ``df`` as the next version of ``name`` and commit it; returns the version number."""
         version = (self.current_version(name) or 0) + 1
         path = self.version_path(name, version)
         df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
+        self._commit(name, version, note, self._max_id(self.spark.read.parquet(path)))
         return version
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add the rows of ``df`` to the current version of ``name`` (creating version 1 if needed)."""
+        """Add the rows of ``df`` to the current version of ``name`` (creating version 1 if needed).
+
+        ``df`` should be materialized (read from storage) when it feeds the id
+        high-water mark, since it is read twice.
+        """
         version = self.current_version(name)
         if version is None:
             self.write_version(name, df, note="created by append")
             return
         df.write.mode("append").parquet(self.version_path(name, version))
+        self._commit(name, version, "append", self._max_id(df))
 
+    def next_id(self, name: str) -> int:
+        """First unused id of table ``name`` (1 for an empty or missing table).
 
-def with_new_ids(df: DataFrame, existing: DataFrame, id_col: str = "id") -> DataFrame:
-    """Prefix ``df`` with an ``id_col`` of new unique ids, all above the largest id in ``existing``.
-
-    Ids are ``max + 1 + monotonically_increasing_id()``: unique without any
-    global ordering, dense within each partition.
+        Taken from the log's high-water marks of the current version; a table
+        whose log lacks them is scanned once.
+        """
+        version = self.current_version(name)
+        if version is None:
+            return 1
+        marks = self._log(name).filter(F.col("version") == version).agg(
+            F.max("max_id").alias("m"), F.count_if(F.col("max_id").isNull() & (F.col("note") != "append")).alias("u"))
+        row = marks.first()
+        if row["u"] or row["m"] is None:
+            scanned = self.read(name).agg(F.max("id")).first()[0]
+            return (scanned or 0) + 1
+        return row["m"] + 1
+
+
+def with_new_ids(df: DataFrame, first_id: int, id_col: str = "id") -> DataFrame:
+    """Prefix ``df`` with an ``id_col`` of new unique ids, all at least ``first_id``.
+
+    Ids are ``first_id + monotonically_increasing_id()``: unique without any
+    global ordering, dense within each partition. Materialize the result
+    before using it twice, as recomputation may renumber rows.
     """
-    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).first()["m"]
-    return df.select((F.lit(base + 1) + F.monotonically_increasing_id()).alias(id_col), *df.columns)
+    return df.select((F.lit(first_id) + F.monotonically_increasing_id()).alias(id_col), *df.columns)

@@ -176,3 +176,13 @@ def test_exports_and_small_jobs(spark, store, scratch_dir):
     exports.export_gpu_types(t.instance_types, js)
     listed = spark.read.json(js).first()["gpuInstances"]
     assert listed == sorted(listed) and all(x[:2] in ("p4", "p3", "g3", "g4", "g5") for x in listed)
+
+
+def test_next_id_follows_logged_high_water_marks(spark, store):
+    assert store.next_id("t") == 1
+    store.write_version("t", spark.range(5))
+    assert store.next_id("t") == 5
+    store.append("t", spark.range(100, 103))
+    assert store.next_id("t") == 103
+    store.write_version("t", store.read("t").filter("id < 3"))
+    assert store.next_id("t") == 3
