@@ -18,8 +18,10 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # An ISO-8601 UTC instant: date, 'T', time with optional fraction, then 'Z' or '+00:00'.
 ISO_UTC_INSTANT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)(Z|\+00:00)$"
 # One CSV field with its leading separator: a quoted field with doubled inner
-# quotes, or an unquoted run of non-comma characters.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# quotes, or an unquoted run of non-comma characters. The quantifiers are
+# possessive so Java's matcher neither backtracks nor recurses per character
+# (a plain "(?:[^\"]|\"\")*" overflows the stack on fields of some 100k characters).
+CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 # Characters that force a value to be quoted in the text form of a row:
 # double quote, comma, backslash, parentheses and white space.
 ROW_TEXT_QUOTE_TRIGGER = r'[",\\()\t\n\x0B\f\r ]'

@@ -103,3 +103,10 @@ def test_region_rank_orders_fetch_regions(spark):
     df = spark.createDataFrame([("us-west-2",), ("us-east-1",), ("eu-west-1",), ("us-east-2",)], "region string")
     got = dict(df.select("region", region_rank()).collect())
     assert got == {"us-east-1": 1, "us-east-2": 2, "us-west-2": 4, "eu-west-1": 5}
+
+
+def test_csv_fields_handle_very_long_fields(spark):
+    # Made-up line for the test with one 200,000-character quoted field.
+    line = '"a","' + "x" * 200_000 + '","b ""q"""'
+    got = one(spark, csv_fields(F.col("v")), line)
+    assert [len(v) for v in got] == [1, 200_000, 5] and got[2] == 'b "q"'
