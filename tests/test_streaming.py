@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from pricetide.operators import pricelist, spot
-from pricetide.schemas import REQUIRED_HEADER_NAMES, SPOT_PRICES
+from pricetide.operators import spot
+from pricetide.schemas import REQUIRED_HEADER_NAMES
 from pricetide.streaming import price_file_stream, spot_streams
 from pricetide.streaming.batches import EmittedKeys
 from tests.support import spark_rows
