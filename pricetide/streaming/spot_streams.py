@@ -105,7 +105,10 @@ def run_hourly_stats(spark: SparkSession, source: str, out: str, checkpoint: str
     Repeats are dropped by Spark's stateful deduplication within the
     watermark; the per-(hour, type) aggregates are kept in the state store
     and every micro-batch writes the groups it changed (update mode). The
-    current value of a group is its row from the latest batch.
+    current value of a group is its row from the latest batch. The state
+    holds the distinct observations of the last ``lateness``; for large
+    streams run with the RocksDB state store provider
+    (``spark.sql.streaming.stateStore.providerClass``) so it lives on disk.
     """
     stream = (spark.readStream.schema(SPOT_PRICES).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source)
