@@ -164,3 +164,16 @@ def test_recent_price_changes_filter_form_equals_exists_form(spark):
     from tests.support import diff
     problem = diff(reports.recent_price_changes(spark, folder), duck(folder), exists_form)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_running_distinct_ends_at_true_distinct_count(spark, scale):
+    folder = data_dir(scale)
+    rows = reports.running_distinct_keys(spark, folder)
+    finals = rows.groupBy("region", "start_time").agg(F.max_by("distinct_count", "page_no").alias("d")).collect()
+    items = spot_pages.page_items(spot_pages.canonical_pages(Tables(spark, folder).spot_pages))
+    truth = {(r.region, r.start_time): r.n for r in items.groupBy("region", "start_time").agg(
+        F.count_distinct(F.struct("instance_type", "product_description")).alias("n")).collect()}
+    assert finals
+    for r in finals:
+        assert r.d == truth.get((r.region, r.start_time), 0)
