@@ -136,7 +136,8 @@ def run_spot_sync(spark: SparkSession, store: TableStore, spot_pages: DataFrame,
     """One hourly spot sync against the tables of ``store``.
 
     Steps: plan the newest missing hours (frozen in a table under the
-    checkpoint folder, because appending the ledger changes the plan), keep
+    checkpoint folder, because appending the ledger changes the plan; their
+    time span is pushed to the page scan as a range filter), keep
     the first readable item per (type, product) of each planned hour,
     quarantine unreadable chosen items, give the prices new ids, append one
     ledger row per planned hour even without prices, and deduplicate.
@@ -156,6 +157,10 @@ def run_spot_sync(spark: SparkSession, store: TableStore, spot_pages: DataFrame,
     planned = spark.read.parquet(f"{run_dir}/planned")
     hours = planned.count()
 
+    span = planned.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
+    if span["lo"] is not None:
+        spot_pages = spot_pages.filter((F.col("start_time") >= ntz_literal(span["lo"]))
+                                       & (F.col("start_time") <= ntz_literal(span["hi"])))
     pages = spot_pages.join(planned, "start_time", "left_semi")
     chosen = first_items(page_items(canonical_pages(pages))).withColumnRenamed("price", "price_text")
     typed = (chosen.withColumn("ts", iso_utc_timestamp("observed_at"))
