@@ -21,7 +21,7 @@ from pricetide.functions.joins import broadcast_if_small
 from pricetide.operators.ledger import unparsed_files
 from pricetide.operators.pricelist import file_layouts, tokenize_lines, urls_to_fetch, whole_file_verdicts
 from pricetide.session import checkpoint_dir
-from pricetide.sources.landed import number_lines, with_split_columns
+from pricetide.sources.landed import number_lines, read_lines
 from pricetide.sources.store import TableStore, with_new_ids
 
 PREAMBLE_LINES = 5
@@ -39,8 +39,7 @@ def landed_lines(spark: SparkSession, landing: str, staging: str) -> DataFrame:
     The raw lines are written to ``staging`` first so that numbering reads a
     stable copy.
     """
-    text = spark.read.format("text").option("recursiveFileLookup", "true").load(landing)
-    with_split_columns(text).write.mode("errorifexists").parquet(staging)
+    read_lines(spark, landing).write.mode("errorifexists").parquet(staging)
     return number_lines(spark.read.parquet(staging))
 
 
