@@ -146,9 +146,11 @@ def price_changes(spot: DataFrame) -> DataFrame:
     range-partitioned on (series, ts, price), so a very long series is split
     over several tasks with even sizes, however its rows spread over time.
     """
-    pairs = spot.select(*SPOT_SERIES_KEY, "ts", "price").distinct()
-    ranged, bucket = range_buckets(pairs, SPOT_SERIES_KEY, ["ts", "price"])
-    with_prev = bucketed_lag(ranged, SPOT_SERIES_KEY, ["ts", "price"], bucket, ["ts", "price"])
+    # Range-partition first: the distinct then runs inside the range partitions
+    # (a key lives in exactly one), and the bucket is fixed before it.
+    ranged, bucket = range_buckets(spot.select(*SPOT_SERIES_KEY, "ts", "price"), SPOT_SERIES_KEY, ["ts", "price"])
+    pairs = ranged.distinct()
+    with_prev = bucketed_lag(pairs, SPOT_SERIES_KEY, ["ts", "price"], bucket, ["ts", "price"])
     return (with_prev.filter(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price")))
             .select(*SPOT_SERIES_KEY, "ts", "price", "previous_ts", "previous_price"))
 
