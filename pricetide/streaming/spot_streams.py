@@ -15,6 +15,7 @@ processes everything present and stops; a later run resumes where it ended.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,14 +80,14 @@ def run_spot_pages(spark: SparkSession, source: str, out: str, checkpoint: str,
     emitted = EmittedKeys(spark, f"{checkpoint}/emitted_pages", PAGE_KEY, F.to_date("start_time"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_pages = emitted.keep_new(canonical_pages(batch), batch_id)
-        write_batch(new_pages, f"{out}/pages", batch_id)
-        pages = spark.read.parquet(f"{out}/pages").filter(F.col("batch_id") == batch_id)
+        # Held for the three uses below; recomputing it from the batch's files gives the same pages.
+        pages = emitted.keep_new(canonical_pages(batch), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         typed = with_typed_values(page_items(pages))
         write_batch(typed.filter(F.col("reason").isNull()).select(*TYPED_ITEM_COLUMNS), f"{out}/rows", batch_id)
         write_batch(typed.filter(F.col("reason").isNotNull()).select(
             "page_id", "item_pos", "reason", "observed_at", "price_text"), f"{out}/quarantine", batch_id)
         emitted.remember(pages, batch_id)
+        pages.unpersist()
 
     stream = spark.readStream.schema(SPOT_PAGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     return _start(stream, handle, checkpoint, available_now)
