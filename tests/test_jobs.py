@@ -186,3 +186,47 @@ def test_next_id_follows_logged_high_water_marks(spark, store):
     assert store.next_id("t") == 103
     store.write_version("t", store.read("t").filter("id < 3"))
     assert store.next_id("t") == 3
+
+
+def test_landed_gzip_file_is_numbered_like_plain_text(spark, scratch_dir):
+    import gzip
+
+    from pricetide.sources.landed import number_lines, read_lines
+
+    landing = os.path.join(scratch_dir, f"gz-{uuid.uuid4().hex}")
+    os.makedirs(landing)
+    # Made-up compressed price-list file for the test: preamble, header, 2,000 data lines.
+    lines = [f"pre{i}" for i in range(5)] + ['"SKU"'] + [f'"S{i}"' for i in range(2000)]
+    with gzip.open(os.path.join(landing, "prices.csv.gz"), "wt") as f:
+        f.write("\n".join(lines) + "\n")
+    staged = os.path.join(scratch_dir, f"gz-staged-{uuid.uuid4().hex}")
+    read_lines(spark, landing).write.parquet(staged)
+    numbered = number_lines(spark.read.parquet(staged)).orderBy("line_no").collect()
+    assert [r.line for r in numbered] == lines
+    assert [r.line_no for r in numbered] == list(range(1, len(lines) + 1))
+
+
+def test_line_numbers_are_exact_across_file_splits(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from pricetide.sources.landed import number_lines, read_lines
+
+    landing = os.path.join(scratch_dir, f"split-{uuid.uuid4().hex}")
+    os.makedirs(landing)
+    # Made-up lines for the test, ~1.2 MB in two files, read in 64 KB splits.
+    for name, n in [("a.csv", 20000), ("b.csv", 7000)]:
+        with open(os.path.join(landing, name), "w") as f:
+            f.write("\n".join(f"{name}-line-{i:06d}-" + "x" * (i % 37) for i in range(1, n + 1)) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        staged = os.path.join(scratch_dir, f"split-staged-{uuid.uuid4().hex}")
+        raw = read_lines(spark, landing)
+        assert raw.select("file_path", "block_start").distinct().count() > 4
+        raw.write.parquet(staged)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    numbered = number_lines(spark.read.parquet(staged))
+    bad = numbered.filter(F.substring_index(F.substring_index("line", "-line-", -1), "-", 1).cast("int")
+                          != F.col("line_no"))
+    assert numbered.count() == 27000 and bad.count() == 0
