@@ -41,9 +41,7 @@ class TableStore:
 
     def _log(self, name: str) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(name))
-            log.limit(1).count()
-            return log
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(name))
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
