@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")
     rep = sub.add_parser("report")
-    rep.add_argument("name")
+    rep.add_argument("name", choices=sorted(report_functions()), metavar="NAME")
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out")
     rep.add_argument("--show", type=int, default=20)
