@@ -33,7 +33,7 @@ ANCHOR_BYTES = 32
 #: Bytes of a text that are searched for anchors at once.
 SEGMENT_BYTES = 1 << 19
 #: Suffixes of a run before it is sent, and those that one task merges, on average.
-RUN_SUFFIXES, MERGE_SUFFIXES = 50_000, 100_000
+RUN_SUFFIXES, MERGE_SUFFIXES = 20_000, 30_000
 
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                                0xA0761D6478BD642F)]
@@ -69,9 +69,9 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         anchors = [find_anchors(text.encode(), length) for text in texts_of(batch.column("text"))]
         nodes = np.repeat(batch.column("node").to_numpy(), [len(a) for a in anchors])
         hashes, at, first, last = np.concatenate(anchors).T
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.copy()), pa.array(nodes), *(pa.array(x.astype(np.int32)) for x in (at, first, last))],
-            names=["hash", "node", "anchor", "first", "last"])
+        # One number holds the anchor and how far before it its strings start; it orders anchors by place.
+        places = at << 16 | at - first << 8 | at - last
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.copy()), pa.array(nodes), pa.array(places)], names=["hash", "node", "place"])
 
 
 def common_prefix(a: bytes, b: bytes, start: int = 0) -> int:
@@ -179,7 +179,8 @@ def _runs(batches: Iterator[pa.RecordBatch], buckets: int, length: int) -> Itera
         for node, text, own in zip(batch.column("node").to_pylist(), texts_of(batch.column("text")), hits):
             data = text.encode()
             for hit in own:
-                anchor, first, last = hit["anchor"], hit["first"], hit["last"]
+                anchor = hit["place"] >> 16
+                first, last = anchor - (hit["place"] >> 8 & 255), anchor - (hit["place"] & 255)
                 held.append((hit["hash"] % buckets, data[anchor:last + length], data[first:anchor], node, anchor, first, last))
         if len(held) >= RUN_SUFFIXES:
             yield send()
@@ -235,26 +236,27 @@ def _merge(group: pa.Table, length: int) -> pa.Table:
     return pa.table({"node": node[rows], "start": anchor[rows] - begins + 1, "end": anchor[rows] - ends + length})
 
 
-def find_repeats(df: DataFrame, text_column: str, length: int = LENGTH) -> DataFrame:
-    """``node`` (``xxhash64`` of the text), ``start`` and ``end`` of byte ranges made up of repeats; ranges may overlap.
+def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``node``, ``start`` and ``end`` of byte ranges made up of repeats; ranges may overlap.
 
-    Covers each string of ``length`` bytes that starts in two places, in one
-    text or in two. A text that several rows have is one range if it is long enough.
+    ``texts`` has ``node``, the ``xxhash64`` of ``text``, and any column
+    ``row``. Covers each string of ``length`` bytes, up to 255, that starts in two
+    places, in one text or in two. A text that several rows have is one range
+    if it is long enough.
     """
-    texts = df.select(F.coalesce(F.col(text_column), F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
     copies = (texts.filter(F.octet_length("text") >= length).groupBy("node").count().filter(F.col("count") > 1)
               .select("node", F.lit(0).cast("long").alias("start"), F.lit(2**31).cast("long").alias("end")))
-    anchors = texts.mapInArrow(lambda batches: _anchor_rows(batches, length), "hash long, node long, anchor int, first int, last int")
+    anchors = texts.select("node", "text").mapInArrow(lambda batches: _anchor_rows(batches, length), "hash long, node long, place long")
     # Rows of one anchor in one text stand together; copies of a text count once here.
-    order = Window.partitionBy("hash").orderBy("node", "anchor")
-    place = F.struct("node", "anchor")
-    near = anchors.withColumn("before", F.lag(place).over(order)).withColumn("after", F.lead(place).over(order))
-    twice = near.filter((F.col("before").isNull() & F.col("after").isNotNull()) | (F.col("before") != place))
-    hits = twice.groupBy("node").agg(F.collect_list(F.struct("hash", "anchor", "first", "last")).alias("hits"))
-    hits = checkpointed(hits)
+    order = Window.partitionBy("hash").orderBy("node", "place")
+    own = F.struct("node", "place")
+    near = anchors.withColumn("before", F.lag(own).over(order)).withColumn("after", F.lead(own).over(order))
+    twice = near.filter((F.col("before").isNull() & F.col("after").isNotNull()) | (F.col("before") != own))
+    hits = checkpointed(twice.groupBy("node").agg(F.collect_list(F.struct("hash", "place")).alias("hits")))
     buckets = max(1, math.ceil((hits.agg(F.sum(F.size("hits"))).first()[0] or 0) / MERGE_SUFFIXES))
-    runs = (texts.join(hits, "node").select("node", "text", "hits")
-            .mapInArrow(lambda batches: _runs(batches, buckets, length), "bucket int, numbers binary, rests binary, lefts binary"))
+    # All columns stay, so that a later join of the same texts by node can use the same exchange.
+    runs = texts.join(hits, "node").mapInArrow(lambda batches: _runs(batches, buckets, length),
+                                               "bucket int, numbers binary, rests binary, lefts binary")
     merged = runs.groupBy("bucket").applyInArrow(lambda group: _merge(group, length), "node long, start long, end long")
     return merged.unionByName(copies)
 
@@ -293,11 +295,10 @@ def remove_repeats(df: DataFrame, text_column: str, length: int = LENGTH) -> Dat
     Every byte of a repeat is removed, wherever it stands; null counts as an
     empty text. Characters that lose some of their bytes go from ``kept_text``.
     """
-    ranges = checkpointed(find_repeats(df, text_column, length)).groupBy("node").agg(
-        F.collect_list(F.struct("start", "end")).alias("ranges"))
     text = F.coalesce(F.col(text_column), F.lit(""))
     rest = F.struct(*(F.col(f"`{name}`") for name in df.columns if name != text_column), F.lit(0).alias("_")).alias("row")
     keyed = df.select(F.xxhash64(text).alias("node"), rest, text.alias("text"))
+    ranges = find_repeats(keyed, length).groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     joined = keyed.join(ranges, "node", "left").select("row", "text", "ranges")
     kind = dict(joined.dtypes)["row"]
     return joined.mapInArrow(lambda batches: _apply(batches, ["row"]),
