@@ -10,9 +10,10 @@ within a band finds at most a fifth of the words changed.
 
 Equal texts count as one. In each bucket of a sketch, all members are first
 compared with a single one, another for each bucket, which settles large
-groups of copies at linear cost. Only members of different groups are then
-compared in pairs. Pairs whose one-bit minima differ too often for the
-similarity asked for are left out before any text is read again.
+groups of copies at linear cost. Only buckets that still hold members of
+different groups are then compared in full, in blocks of bounded size, and
+only the links that join groups leave a task. Pairs whose one-bit minima differ
+too often for the similarity asked for are left out before their texts are compared.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import functools
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ SKETCHES, SKETCH_RUNS = 16, 3
 MINIMA_WORDS = 8
 #: Standard deviations by which minima may differ more often than at the least similarity.
 MARGIN = 3.3
+#: Documents of a bucket that are compared in one block, on average.
+BLOCK_ROWS = 500
 SEED = 11
 
 _BITS = [f"bits{i}" for i in range(MINIMA_WORDS)]
@@ -207,6 +211,47 @@ def _near(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
             .mapInArrow(lambda batches: _verify(batches, similarity), "a long, b long"))
 
 
+def _groups_in_cell(rows: list[dict], similarity: float) -> Iterator[tuple[int, int]]:
+    """Links between documents of one cell that join different groups."""
+    sizes, most, sketch, side = (np.array([r[name] for r in rows]) for name in ("size", "most", "sketch", "side"))
+    bits = np.array([[r[name] for name in _BITS] for r in rows], np.int64).view(np.uint64)
+    sketches = np.array([r["sketches"] for r in rows])
+    _, group = np.unique([r["component"] for r in rows], return_inverse=True)
+    earlier = np.arange(sketches.shape[1]) < sketch[0]
+    for i in range(len(rows) - 1):
+        rest = slice(i + 1, None)
+        fits = ((group[rest] != group[i]) & (np.minimum(sizes[rest], sizes[i]) >= 0.9 * similarity * np.maximum(sizes[rest], sizes[i]))
+                & (rows[i]["within"] | (side[rest] != side[i])))
+        at = np.flatnonzero(fits) + i + 1
+        at = at[np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1, dtype=np.int64) <= np.maximum(most[at], most[i])]
+        # Documents that share an earlier sketch are compared there.
+        at = at[~((sketches[at] == sketches[i]) & earlier).any(axis=1)]
+        for j in at.tolist():
+            if group[i] != group[j] and near_copies(rows[i]["text"], rows[j]["text"], similarity):
+                group[group == group[j]] = group[i]
+                yield rows[i]["node"], rows[j]["node"]
+
+
+def _compare_cells(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in slices(batches, 200) for row in batch.to_pylist())
+    for _, cell in groupby(rows, key=lambda row: row["cell"]):
+        links = list(_groups_in_cell(list(cell), similarity))
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], names=["a", "b"])
+
+
+def _join_groups(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) between near copies of different groups among the ``members`` of buckets."""
+    used = texts.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", "text")
+    cells = (members.withColumn("blocks", F.expr(f"cast(ceil(members / {BLOCK_ROWS}) as int)"))
+             .withColumn("side", F.expr("cast(pmod(xxhash64(node, 1), blocks) as int)"))
+             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+             .select("node", "component", "sketch", "side", F.expr("side = other").alias("within"),
+                     F.expr("xxhash64(sketch, value, least(side, other), greatest(side, other))").alias("cell")))
+    return (cells.join(nodes.drop("first_id").join(used, "node"), "node").repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(lambda batches: _compare_cells(batches, similarity), "a long, b long"))
+
+
 def group_near_copies(df: DataFrame, id_column: str, text_column: str, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of near copies: one row per distinct text with ``node``, ``first_id``, ``component``, ``component_id``.
 
@@ -234,13 +279,10 @@ def group_near_copies(df: DataFrame, id_column: str, text_column: str, similarit
 
     groups = connected_components(links)
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (placed.groupBy(*bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low != high").select(*bucket))
-    apart = placed.join(mixed, bucket).withColumnRenamed("component", "of")
-    either = [apart.withColumnRenamed("node", name).withColumnRenamed("of", f"of_{name}").join(side(name), name) for name in "ab"]
-    pairs = (either[0].join(either[1], bucket).filter(F.expr("a < b and of_a != of_b") & _alike(similarity))
-             .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
-    more = checkpointed(_near(checkpointed(pairs), texts, similarity))
+    mixed = (placed.groupBy(*bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+             .filter("low != high").drop("low", "high"))
+    apart = placed.join(mixed, bucket)
+    more = checkpointed(_join_groups(apart, nodes, texts, similarity))
 
     groups = connected_components(links.unionByName(more))
     result = (nodes.select("node", "first_id").join(groups, "node", "left")
