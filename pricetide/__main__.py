@@ -7,7 +7,7 @@
     python -m pricetide backfill --warehouse /data/wh --pages /data/landed/spot_pages
     python -m pricetide dedup --warehouse /data/wh
     python -m pricetide parse-backlog --warehouse /data/wh
-    python -m pricetide price-list-sync --warehouse /data/wh --landing /data/landed/price_lists [--batch-size 5]
+    python -m pricetide price-list-sync --warehouse /data/wh --landing /data/landed/price_lists
 
 Jobs write intermediate tables below ``spark.checkpoint.dir``; pass
 ``--checkpoint-dir`` when the cluster configuration does not set it.
@@ -57,7 +57,6 @@ def main(argv: list[str] | None = None) -> None:
     pls = sub.add_parser("price-list-sync")
     pls.add_argument("--warehouse", required=True)
     pls.add_argument("--landing", required=True)
-    pls.add_argument("--batch-size", type=int, default=None)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -101,7 +100,7 @@ def main(argv: list[str] | None = None) -> None:
         rows, rejected = price_sync.parse_backlog_job(spark, store)
         print(json.dumps({"rows_parsed": rows, "files_rejected": rejected}))
     else:
-        print(json.dumps(price_sync.run_price_list_sync(spark, store, args.landing, args.batch_size).__dict__))
+        print(json.dumps(price_sync.run_price_list_sync(spark, store, args.landing).__dict__))
 
 
 if __name__ == "__main__":

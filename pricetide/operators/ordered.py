@@ -7,10 +7,8 @@ with a window, and stitch the buckets together through a small per-bucket
 summary that is ordered per key. Only the summary, one row per (key,
 bucket), is ever ordered as a whole per key.
 
-A bucket must not decrease along the ordering. ``range_buckets`` gives the
-best one: the partition index after range partitioning on (key, ordering),
-whose sampled boundaries split a hot key over many partitions and keep
-every bucket near the average partition size.
+A bucket must not decrease along the ordering and must follow from the row
+alone, such as the month of a timestamp: plans compute it more than once.
 """
 
 from __future__ import annotations
@@ -31,14 +29,6 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
-def range_buckets(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
-                  partitions: int | None = None) -> tuple[DataFrame, Column]:
-    """Range-partition ``df`` on (keys, order) and return it with the partition index as bucket column."""
-    cols = list(keys) + list(order_cols)
-    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    return ranged.withColumn("__range_bucket", F.spark_partition_id()), F.col("__range_bucket")
-
-
 def bucketed_row_number(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                         bucket: Column, out: str = "row_number") -> DataFrame:
     """Add ``out`` = 1-based position of each row within its key by ``order_cols``.

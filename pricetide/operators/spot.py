@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.exprs import ntz_literal
-from pricetide.operators.ordered import bucketed_lag, bucketed_row_number, range_buckets
+from pricetide.operators.ordered import bucketed_lag, bucketed_row_number
 from pricetide.schemas import SPOT_OBSERVATION_KEY, SPOT_SERIES_KEY
 
 SPOT_COLUMNS = ["id", "ts", "availability_zone", "instance_type", "product_description", "price"]
@@ -142,15 +142,12 @@ def price_changes(spot: DataFrame) -> DataFrame:
     """Each time a zone/type/product series moved to a different price.
 
     Distinct (ts, price) pairs of a series are ordered by ts then price; a row
-    is emitted where the price differs from the preceding pair's. Pairs are
-    range-partitioned on (series, ts, price), so a very long series is split
-    over several tasks with even sizes, however its rows spread over time.
+    is emitted where the price differs from the preceding pair's. A series is
+    split by month, so a very long one is spread over several tasks.
     """
-    # Range-partition first: the distinct then runs inside the range partitions
-    # (a key lives in exactly one), and the bucket is fixed before it.
-    ranged, bucket = range_buckets(spot.select(*SPOT_SERIES_KEY, "ts", "price"), SPOT_SERIES_KEY, ["ts", "price"])
-    pairs = ranged.distinct()
-    with_prev = bucketed_lag(pairs, SPOT_SERIES_KEY, ["ts", "price"], bucket, ["ts", "price"])
+    pairs = spot.select(*SPOT_SERIES_KEY, "ts", "price").distinct()
+    month = F.year("ts") * 12 + F.month("ts")
+    with_prev = bucketed_lag(pairs, SPOT_SERIES_KEY, ["ts", "price"], month, ["ts", "price"])
     return (with_prev.filter(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price")))
             .select(*SPOT_SERIES_KEY, "ts", "price", "previous_ts", "previous_price"))
 

@@ -50,12 +50,18 @@ def new_landed_files(spark: SparkSession, landing: str, price_files: DataFrame,
     ``line_no`` counts from 1 after the header; empty lines are kept. With
     ``only_urls`` (a frame with column ``url``) only those landed files count.
     """
+    return new_file_lines(spark, landing, price_files, staging, only_urls).filter("line_no > 0")
+
+
+def new_file_lines(spark: SparkSession, landing: str, price_files: DataFrame, staging: str,
+                   only_urls: DataFrame | None = None) -> DataFrame:
+    """Like ``new_landed_files``, with the header itself as line 0, so that a file without data has a row too."""
     urls = landed_urls(spark, landing).join(price_files.select("url").distinct(), "url", "left_anti")
     if only_urls is not None:
         urls = urls.join(only_urls.select("url").distinct(), "url", "left_semi")
     lines = landed_lines(spark, landing, staging).join(broadcast_if_small(urls), "file_path", "inner")
     headers = lines.filter(F.col("line_no") == HEADER_LINE).select("file_path", F.col("line").alias("header"))
-    data = lines.filter(F.col("line_no") > HEADER_LINE)
+    data = lines.filter(F.col("line_no") >= HEADER_LINE)
     return (data.join(headers, "file_path", "inner")
             .select("url", "header", (F.col("line_no") - HEADER_LINE).alias("line_no"), "line"))
 
@@ -69,10 +75,11 @@ def ingest_landed_files(spark: SparkSession, store: TableStore, landing: str,
     the order of url and line number.
     """
     run = f"{checkpoint_dir(spark)}/landed-ingest-{uuid.uuid4().hex}"
-    new_landed_files(spark, landing, store.read("price_files"), f"{run}/lines", only_urls).write.parquet(f"{run}/new")
-    new = spark.read.parquet(f"{run}/new")
+    new_file_lines(spark, landing, store.read("price_files"), f"{run}/lines", only_urls).write.parquet(f"{run}/new")
+    stored = spark.read.parquet(f"{run}/new")
+    new = stored.filter("line_no > 0")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    records = with_new_ids(new.select("url", "header").distinct().orderBy("url"), store.next_id("price_files")).select(
+    records = with_new_ids(stored.select("url", "header").distinct().orderBy("url"), store.next_id("price_files")).select(
         "id", F.lit(now).cast("timestamp_ntz").alias("created_at"), "header", "url")
     records.write.parquet(f"{run}/records")
     records = spark.read.parquet(f"{run}/records")
@@ -96,7 +103,9 @@ def parse_backlog_job(spark: SparkSession, store: TableStore) -> tuple[int, int]
     run = f"{checkpoint_dir(spark)}/backlog-parse-{uuid.uuid4().hex}"
     odp = store.read("on_demand_prices")
     backlog = unparsed_files(spark, store.read("price_files"), odp)
-    tokenize_lines(store.read("price_rows"), file_layouts(backlog)).write.parquet(f"{run}/lines")
+    # Lines of files that are parsed already are not split again.
+    lines = store.read("price_rows").join(backlog.select(F.col("id").alias("file_id")), "file_id", "left_semi")
+    tokenize_lines(lines, file_layouts(backlog)).write.parquet(f"{run}/lines")
     rows, rejected = whole_file_verdicts(spark.read.parquet(f"{run}/lines"))
     rows.write.parquet(f"{run}/rows")
     rejected.write.parquet(f"{run}/rejected")
@@ -109,7 +118,10 @@ def parse_backlog_job(spark: SparkSession, store: TableStore) -> tuple[int, int]
     typed.select(*odp.columns).write.parquet(f"{run}/typed")
     n_rows, n_rejected = rows.count(), rejected.count()
     store.append("on_demand_prices", spark.read.parquet(f"{run}/typed"))
-    if n_rejected:
+    # A file stays in the backlog when it is rejected, but is quarantined once.
+    if store.exists("price_file_quarantine"):
+        rejected = rejected.join(store.read("price_file_quarantine").select("file_id").distinct(), "file_id", "left_anti")
+    if not rejected.isEmpty():
         store.append("price_file_quarantine", rejected.withColumn(
             "rejected_at", F.lit(batch_time).cast("timestamp")))
     return n_rows, n_rejected
@@ -130,18 +142,14 @@ class PriceListSyncResult:
                                      "rows_parsed bigint, files_rejected bigint")
 
 
-def run_price_list_sync(spark: SparkSession, store: TableStore, landing: str,
-                        batch_size: int | None = None) -> PriceListSyncResult:
+def run_price_list_sync(spark: SparkSession, store: TableStore, landing: str) -> PriceListSyncResult:
     """End-to-end sync: urls to fetch from the index, store the landed ones, parse the backlog.
 
     The price-list service is represented by ``store.offer_index_docs`` and
     by the files already downloaded into ``landing``; only landed files whose
-    url is among the urls to fetch are stored. ``batch_size`` limits one sync
-    to the newest that many urls (by effective date, then url).
+    url is among the urls to fetch are stored.
     """
     wanted = urls_to_fetch(store.read("offer_index_docs"), store.read("price_files"))
-    if batch_size is not None:
-        wanted = wanted.orderBy(F.col("effective_date").desc(), "file_url").limit(batch_size)
     n_wanted = wanted.count()
     run = f"{checkpoint_dir(spark)}/price-list-sync-{uuid.uuid4().hex}"
     wanted.write.parquet(f"{run}/wanted")

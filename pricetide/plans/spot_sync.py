@@ -108,9 +108,9 @@ def dedup_table(store: TableStore, table: str = "spot_prices") -> int:
     """
     current = store.read(table)
     before = current.count()
-    clustered = dedup_rows(current).repartitionByRange("ts").sortWithinPartitions("ts", "id")
-    version = store.write_version(table, clustered, note=CLEAN_NOTE)
-    after = store.spark.read.parquet(store.version_path(table, version)).count()
+    clustered = dedup_rows(current).repartitionByRange("ts", "id").sortWithinPartitions("ts", "id")
+    store.write_version(table, clustered, note=CLEAN_NOTE)
+    after = store.read(table).count()
     return before - after
 
 
@@ -196,20 +196,21 @@ def run_spot_sync(spark: SparkSession, store: TableStore, spot_pages: DataFrame,
 
 
 def backfill(spark: SparkSession, store: TableStore, spot_pages: DataFrame,
-             as_of: dt.date = ledger.DEFAULT_AS_OF, batch_hours: int = ledger.BATCH_HOURS,
-             max_syncs: int = 100) -> DataFrame:
+             as_of: dt.date = ledger.DEFAULT_AS_OF, batch_hours: int = ledger.BATCH_HOURS) -> DataFrame:
     """Repeat the spot sync until no hour of the window is missing from the ledger.
 
     Every sync ledgers all its planned hours, so each sync shrinks the
-    missing set by up to ``batch_hours``; ``max_syncs`` guards against a
-    ledger that cannot be appended to. Returns one summary row per sync.
+    missing set by up to ``batch_hours``. A sync that leaves as many hours
+    missing as before raises an error. Returns one summary row per sync.
     """
     results = []
-    for i in range(max_syncs):
-        if ledger.hours_to_fetch(spark, store.read("query_runs"), as_of).isEmpty():
-            break
+    missing = ledger.hours_to_fetch(spark, store.read("query_runs"), as_of).count()
+    while missing:
         r = run_spot_sync(spark, store, spot_pages, as_of, batch_hours)
-        results.append((i + 1, r.hours_queried, r.prices_inserted, r.duplicates_deleted, r.elapsed_ms))
+        before, missing = missing, ledger.hours_to_fetch(spark, store.read("query_runs"), as_of).count()
+        if missing >= before:
+            raise RuntimeError(f"the last sync recorded no hour; {missing} hours are still missing from the ledger")
+        results.append((len(results) + 1, r.hours_queried, r.prices_inserted, r.duplicates_deleted, r.elapsed_ms))
     return spark.createDataFrame(
         results, "sync_no int, hours_queried bigint, prices_inserted bigint, duplicates_deleted bigint, "
                  "elapsed_ms bigint")

@@ -1,17 +1,17 @@
 """Versioned parquet tables in one warehouse folder.
 
-Each table lives in ``<root>/<table>/`` as numbered version folders
-(``v000001``...) plus a small ``_versions`` parquet log. A job writes a new
-version folder completely, then appends its log row; readers take the
-highest logged version, so a job that dies midway leaves the previous version
-current and a table is never overwritten while it is read. Appends add files
-to the current version and log a row too. Log rows carry the highest ``id``
-written, so new ids are allocated without scanning the table.
+Each table lives in ``<root>/<table>/`` as folders of parquet files plus a small
+``_versions`` log. A job writes a new folder completely, then appends its log
+row. Readers take the logged folders of the highest version, so what a job
+wrote before it died is never seen, and a table is never overwritten while it
+is read. Appends log a further folder of the current version. Log rows carry
+the highest ``id`` written, so new ids are allocated without scanning the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +36,9 @@ class TableStore:
     def _log_path(self, name: str) -> str:
         return f"{self.root}/{name}/_versions"
 
-    def version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:06d}"
+    def _new_path(self, name: str, version: int) -> str:
+        """A folder that no earlier attempt has written to; only folders in the log belong to a table."""
+        return f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex}"
 
     def _log(self, name: str) -> DataFrame | None:
         try:
@@ -69,11 +70,12 @@ class TableStore:
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.version_path(name, version))
+        paths = [row["path"] for row in self._log(name).filter(F.col("version") == version).select("path").collect()]
+        return self.spark.read.parquet(*paths)
 
-    def _commit(self, name: str, version: int, note: str, max_id: int | None) -> None:
+    def _commit(self, name: str, version: int, path: str, note: str, max_id: int | None) -> None:
         entry = self.spark.createDataFrame(
-            [(version, self.version_path(name, version), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+            [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
               note, max_id)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
 
@@ -84,9 +86,9 @@ class TableStore:
     def write_version(self, name: str, df: DataFrame, note: str = "") -> int:
         """Write ``df`` as the next version of ``name`` and commit it; returns the version number."""
         version = (self.current_version(name) or 0) + 1
-        path = self.version_path(name, version)
+        path = self._new_path(name, version)
         df.write.mode("errorifexists").parquet(path)
-        self._commit(name, version, note, self._max_id(self.spark.read.parquet(path)))
+        self._commit(name, version, path, note, self._max_id(self.spark.read.parquet(path)))
         return version
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -99,8 +101,9 @@ class TableStore:
         if version is None:
             self.write_version(name, df, note="created by append")
             return
-        df.write.mode("append").parquet(self.version_path(name, version))
-        self._commit(name, version, "append", self._max_id(df))
+        path = self._new_path(name, version)
+        df.write.mode("errorifexists").parquet(path)
+        self._commit(name, version, path, "append", self._max_id(df))
 
     def next_id(self, name: str) -> int:
         """First unused id of table ``name`` (1 for an empty or missing table).

@@ -230,3 +230,21 @@ def test_line_numbers_are_exact_across_file_splits(spark, scratch_dir):
     bad = numbered.filter(F.substring_index(F.substring_index("line", "-line-", -1), "-", 1).cast("int")
                           != F.col("line_no"))
     assert numbered.count() == 27000 and bad.count() == 0
+
+
+def test_a_write_that_dies_before_its_log_row_leaves_no_trace(spark, scratch_dir, monkeypatch):
+    store = TableStore(spark, f"{scratch_dir}/crash")
+    store.append("t", spark.range(1, 4))
+
+    def die(*_):
+        raise RuntimeError("lost")
+
+    for write in (store.append, store.write_version):
+        with monkeypatch.context() as patch:
+            patch.setattr(store, "_commit", die)
+            with pytest.raises(RuntimeError):
+                write("t", spark.range(4, 9))
+        assert store.next_id("t") == 4 and store.read("t").count() == 3
+    store.append("t", spark.range(4, 6))
+    assert sorted(r.id for r in store.read("t").collect()) == [1, 2, 3, 4, 5]
+    assert store.write_version("t", spark.range(2)) == 2 and store.read("t").count() == 2

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pricetide.operators.spot import price_changes
 from pricetide.operators.ordered import bucketed_lag, bucketed_row_number
 from tests.support import spark_rows
 
@@ -33,13 +34,16 @@ def test_bucketed_lag_equals_window(spark):
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(expected), key=repr)
 
 
-def test_range_buckets_split_a_hot_key_and_keep_lag_exact(spark):
-    from pricetide.operators.ordered import range_buckets
-    df = _rows(spark)
-    ranged, bucket = range_buckets(df, ["k"], ["id"], partitions=7)
-    hot_buckets = ranged.filter("k = 'hot'").select(bucket).distinct().count()
-    assert hot_buckets > 1
-    got = bucketed_lag(ranged, ["k"], ["id"], bucket, ["v"]).drop("__range_bucket")
-    w = Window.partitionBy("k").orderBy("id")
-    expected = df.select("*", F.lag("v").over(w).alias("previous_v"))
-    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(expected), key=repr)
+def test_price_changes_do_not_depend_on_exchange_reuse(spark):
+    spot = spark.range(6000).select(
+        F.lit("z").alias("availability_zone"), F.lit("t").alias("instance_type"), F.lit("p").alias("product_description"),
+        F.expr("timestamp_ntz'2026-07-01' + make_dt_interval(0, id)").alias("ts"),
+        F.expr("cast(id % 7 div 2 as decimal(19,5))").alias("price"))
+    w = Window.orderBy("ts", "price")
+    expected = spot.withColumn("previous_price", F.lag("price").over(w)).filter("price != previous_price").count()
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            assert price_changes(spot).count() == expected
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
