@@ -261,6 +261,15 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     return merged.unionByName(copies)
 
 
+def without_overlaps(ranges: DataFrame) -> DataFrame:
+    """The same bytes of each ``node`` as ranges that neither overlap nor touch."""
+    in_order = Window.partitionBy("node").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = ranges.withColumn("opens", (reached.isNull() | (F.col("start") > reached)).cast("long"))
+    numbered = opens.withColumn("number", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("node", "number").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("number")
+
+
 def remove_ranges(data: bytes, ranges: list[tuple[int, int]]) -> tuple[list[bytes], int]:
     """What is left of ``data`` without the ranges, and the number of gaps."""
     left, at, gaps, gap_end = [], 0, 0, -1
@@ -298,7 +307,9 @@ def remove_repeats(df: DataFrame, text_column: str, length: int = LENGTH) -> Dat
     text = F.coalesce(F.col(text_column), F.lit(""))
     rest = F.struct(*(F.col(f"`{name}`") for name in df.columns if name != text_column), F.lit(0).alias("_")).alias("row")
     keyed = df.select(F.xxhash64(text).alias("node"), rest, text.alias("text"))
-    ranges = find_repeats(keyed, length).groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    # Each copy of a text gets the ranges of all, so they have to be few.
+    ranges = (without_overlaps(find_repeats(keyed, length)).groupBy("node")
+              .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
     joined = keyed.join(ranges, "node", "left").select("row", "text", "ranges")
     kind = dict(joined.dtypes)["row"]
     return joined.mapInArrow(lambda batches: _apply(batches, ["row"]),
