@@ -25,15 +25,9 @@ from pricetide.operators.spot_pages import PAGE_KEY, TYPED_ITEM_COLUMNS, canonic
 from pricetide.schemas import SPOT_OBSERVATION_KEY, SPOT_PAGES, SPOT_PRICES
 from pricetide.streaming.batches import EmittedKeys, read_batches, write_batch
 
-# Repeats arriving later than this after the newest observation time are
-# no longer recognised by the hourly statistics (observed lateness is about
-# three weeks).
-HOURLY_STATS_LATENESS = "45 days"
-
-
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
-           output_mode: str = "append", processing_time: str | None = None):
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option(
+           processing_time: str | None = None):
+    writer = stream.writeStream.outputMode("append").foreachBatch(handler).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
@@ -56,9 +50,9 @@ def run_spot_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy(*SPOT_OBSERVATION_KEY).agg(F.min("id").alias("id"))
         new = emitted.keep_new(firsts, batch_id)
-        write_batch(new.select(*SPOT_COLUMNS, "key_date"), f"{out}/rows", batch_id)
-        written = spark.read.parquet(f"{out}/rows").filter(F.col("batch_id") == batch_id)
-        emitted.remember(written, batch_id)
+        rows = new.select(*SPOT_COLUMNS, "key_date")
+        write_batch(rows, f"{out}/rows", batch_id)
+        emitted.remember(read_batches(spark, f"{out}/rows", rows.schema, batch_id), batch_id)
 
     stream = spark.readStream.schema(SPOT_PRICES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     return _start(stream, handle, checkpoint, available_now)
@@ -66,7 +60,7 @@ def run_spot_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 def spot_dedup_result(spark: SparkSession, out: str) -> DataFrame:
     """Rows emitted so far by ``run_spot_dedup``."""
-    return read_batches(spark, f"{out}/rows").select(*SPOT_COLUMNS)
+    return read_batches(spark, f"{out}/rows", SPOT_PRICES).select(*SPOT_COLUMNS)
 
 
 def run_spot_pages(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -99,40 +93,36 @@ def spot_pages_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_hourly_stats(spark: SparkSession, source: str, out: str, checkpoint: str,
-                     max_files_per_trigger: int = 1, available_now: bool = True,
-                     lateness: str = HOURLY_STATS_LATENESS):
+                     max_files_per_trigger: int = 1, available_now: bool = True):
     """Hourly distinct-observation count and min/max price per instance type, updated as rows arrive.
 
-    Repeats are dropped by Spark's stateful deduplication within the
-    watermark; the per-(hour, type) aggregates are kept in the state store
-    and every micro-batch writes the groups it changed (update mode). The
-    current value of a group is its row from the latest batch. The state
-    holds the distinct observations of the last ``lateness``; for large
-    streams run with the RocksDB state store provider
-    (``spark.sql.streaming.stateStore.providerClass``) so it lives on disk.
+    Every micro-batch writes the statistics of the observations that no
+    earlier batch had, recognised by the emitted-keys table however late a
+    repeat or a first observation arrives. ``hourly_stats_result`` adds them up.
     """
-    stream = (spark.readStream.schema(SPOT_PRICES).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source)
-              .withColumn("event_time", F.col("ts").cast("timestamp"))
-              .withWatermark("event_time", lateness)
-              .dropDuplicatesWithinWatermark(SPOT_OBSERVATION_KEY))
-    stats = stream.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("obs_hour"), "instance_type").agg(
-        F.count(F.lit(1)).alias("observations"), F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"))
+    emitted = EmittedKeys(spark, f"{checkpoint}/emitted_keys", SPOT_OBSERVATION_KEY, F.to_date("ts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/updates", batch_id)
+        # Held for the two uses below; recomputing it from the batch's files gives the same observations.
+        new = emitted.keep_new(batch.select(*SPOT_OBSERVATION_KEY).distinct(), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        write_batch(_hourly_stats(new), f"{out}/updates", batch_id)
+        emitted.remember(new, batch_id)
+        new.unpersist()
+
+    stream = spark.readStream.schema(SPOT_PRICES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    return _start(stream, handle, checkpoint, available_now)
+
 
-    return _start(stats, handle, checkpoint, available_now, output_mode="update")
+def _hourly_stats(observations: DataFrame) -> DataFrame:
+    return observations.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("obs_hour"), "instance_type").agg(
+        F.count(F.lit(1)).alias("observations"), F.min("price").alias("min_price"), F.max("price").alias("max_price"))
 
 
 def hourly_stats_result(spark: SparkSession, out: str) -> DataFrame:
-    """Current hourly statistics: the latest written value of every (hour, type)."""
-    updates = spark.read.parquet(f"{out}/updates")
-    latest = F.max_by(F.struct("observations", "min_price", "max_price"), "batch_id")
-    return (updates.groupBy("obs_hour", "instance_type").agg(latest.alias("v"))
-            .select("obs_hour", "instance_type", F.col("v.observations").cast("bigint").alias("observations"),
-                    "v.min_price", "v.max_price"))
+    """Current hourly statistics: what all batches found for every (hour, type)."""
+    schema = _hourly_stats(spark.createDataFrame([], SPOT_PRICES)).schema
+    return read_batches(spark, f"{out}/updates", schema).groupBy("obs_hour", "instance_type").agg(
+        F.sum("observations").alias("observations"), F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"))
 
 
 HOURLY_STATS_SQL = """

@@ -15,7 +15,7 @@ from tests.support import spark_rows
 
 def _spot_rows(spark):
     # Made-up observations for the test: repeats in the same file, a repeat arriving in a later file,
-    # and a row three weeks late.
+    # rows three weeks and two months late, and a repeat without a zone.
     t0 = dt.datetime(2026, 8, 1, 10, 0, 5)
     rows = [
         (1, t0, "us-east-1a", "g5r.large", "Linux/UNIX", "0.10000"),
@@ -26,6 +26,9 @@ def _spot_rows(spark):
         (6, t0, "us-east-1a", "g5r.large", "Linux/UNIX", "0.10000"),
         (7, t0 + dt.timedelta(hours=1), "us-east-1a", "g5r.large", "Windows", "0.50000"),
         (8, t0 + dt.timedelta(hours=1), "us-east-1a", "g5r.large", "Linux/UNIX", "0.12000"),
+        (9, t0 - dt.timedelta(days=60), "us-east-1a", "g5r.large", "Linux/UNIX", "0.09000"),
+        (10, t0, None, "g5r.large", "Linux/UNIX", "0.10000"),
+        (11, t0, None, "g5r.large", "Linux/UNIX", "0.10000"),
     ]
     return spark.createDataFrame(rows, "id bigint, ts timestamp_ntz, availability_zone string, "
                                        "instance_type string, product_description string, price string") \
@@ -41,9 +44,12 @@ def test_stream_dedup_matches_batch_after_restart(spark, scratch_dir):
     root = os.path.join(scratch_dir, f"sdedup-{uuid.uuid4().hex}")
     rows = _spot_rows(spark)
     run = lambda: spot_streams.run_spot_dedup(spark, f"{root}/src", f"{root}/out", f"{root}/ck").awaitTermination()
+    _land(rows, f"{root}/src", [(0, 0)])  # a file without rows
+    run()
+    assert spot_streams.spot_dedup_result(spark, f"{root}/out").count() == 0
     _land(rows, f"{root}/src", [(1, 3), (4, 5)])
     run()
-    _land(rows, f"{root}/src", [(6, 8)])
+    _land(rows, f"{root}/src", [(6, 10), (11, 11)])
     run()
     run()
     got = spot_streams.spot_dedup_result(spark, f"{root}/out")
@@ -62,7 +68,7 @@ def test_emitted_keys_ignore_partial_writes_of_a_replayed_batch(spark, scratch_d
 def test_stream_hourly_stats_matches_batch(spark, scratch_dir):
     root = os.path.join(scratch_dir, f"shour-{uuid.uuid4().hex}")
     rows = _spot_rows(spark)
-    _land(rows, f"{root}/src", [(1, 4), (5, 8)])
+    _land(rows, f"{root}/src", [(1, 4), (5, 10), (11, 11)])
     spot_streams.run_hourly_stats(spark, f"{root}/src", f"{root}/out", f"{root}/ck").awaitTermination()
     got = spot_streams.hourly_stats_result(spark, f"{root}/out")
     expected = (spot.dedup(rows).groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("obs_hour"),
