@@ -41,7 +41,7 @@ MINIMA_WORDS = 8
 #: Standard deviations by which minima may differ more often than at the least similarity.
 MARGIN = 3.3
 #: Documents of a bucket that are compared in one block, on average.
-BLOCK_ROWS = 500
+BLOCK_ROWS = 1000
 SEED = 11
 
 _BITS = [f"bits{i}" for i in range(MINIMA_WORDS)]
@@ -176,23 +176,44 @@ def changed_words(a: list[str], b: list[str], limit: int) -> int | None:
     return None
 
 
-def near_copies(a: str, b: str, similarity: float = SIMILARITY) -> bool:
-    """Whether two texts share enough runs of words, in the same order."""
-    words_a, words_b = a.split(), b.split()
-    runs_a, runs_b = np.unique(run_hashes(words_a)), np.unique(run_hashes(words_b))
-    if min(len(runs_a), len(runs_b)) < similarity * max(len(runs_a), len(runs_b), 1):
-        return False
-    shared = len(np.intersect1d(runs_a, runs_b, assume_unique=True))
-    if shared < similarity * (len(runs_a) + len(runs_b) - shared):
+def distinct_runs(text: str) -> np.ndarray:
+    return np.unique(run_hashes(text.split()))
+
+
+def share_runs(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    """Whether two sets of runs have at least this Jaccard similarity."""
+    if min(len(a), len(b)) < similarity * max(len(a), len(b), 1):
         return False
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared >= similarity * (len(a) + len(b) - shared)
+
+
+def keep_order(a: str, b: str, similarity: float) -> bool:
+    """Whether few enough words have to change to turn one text into the other."""
+    words_a, words_b = a.split(), b.split()
     limit = int((1 - similarity) * max(len(words_a), len(words_b)) + 1e-9)
     return changed_words(words_a, words_b, limit) is not None
 
 
+def near_copies(a: str, b: str, similarity: float = SIMILARITY) -> bool:
+    """Whether two texts share enough runs of words, in the same order."""
+    return share_runs(distinct_runs(a), distinct_runs(b), similarity) and keep_order(a, b, similarity)
+
+
+def _deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        packed = [zlib.compress(text.encode(), 1) for text in texts_of(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(packed, pa.binary())], names=["node", "packed"])
+
+
+def _inflate(packed: bytes) -> str:
+    return zlib.decompress(packed).decode()
+
+
 def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 200):
-        pairs = zip(texts_of(batch.column("text_a")), texts_of(batch.column("text_b")))
-        near = pa.array([near_copies(a, b, similarity) for a, b in pairs], pa.bool_())
+        pairs = zip(batch.column("packed_a").to_pylist(), batch.column("packed_b").to_pylist())
+        near = pa.array([near_copies(_inflate(a), _inflate(b), similarity) for a, b in pairs], pa.bool_())
         yield batch.select(["a", "b"]).filter(near)
 
 
@@ -206,8 +227,8 @@ def _near(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) of nodes whose texts are near copies."""
     needed = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     used = texts.join(needed, "node", "left_semi").dropDuplicates(["node"])
-    side = lambda name: used.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+    side = lambda name: used.select(F.col("node").alias(name), F.col("packed").alias(f"packed_{name}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "packed_a", "packed_b")
             .mapInArrow(lambda batches: _verify(batches, similarity), "a long, b long"))
 
 
@@ -218,6 +239,8 @@ def _groups_in_cell(rows: list[dict], similarity: float) -> Iterator[tuple[int,
     sketches = np.array([r["sketches"] for r in rows])
     _, group = np.unique([r["component"] for r in rows], return_inverse=True)
     earlier = np.arange(sketches.shape[1]) < sketch[0]
+    text_of = lambda i: _inflate(rows[i]["packed"])
+    runs_of = functools.cache(lambda i: distinct_runs(text_of(i)))
     for i in range(len(rows) - 1):
         rest = slice(i + 1, None)
         fits = ((group[rest] != group[i]) & (np.minimum(sizes[rest], sizes[i]) >= 0.9 * similarity * np.maximum(sizes[rest], sizes[i]))
@@ -227,7 +250,8 @@ def _groups_in_cell(rows: list[dict], similarity: float) -> Iterator[tuple[int,
         # Documents that share an earlier sketch are compared there.
         at = at[~((sketches[at] == sketches[i]) & earlier).any(axis=1)]
         for j in at.tolist():
-            if group[i] != group[j] and near_copies(rows[i]["text"], rows[j]["text"], similarity):
+            if (group[i] != group[j] and share_runs(runs_of(i), runs_of(j), similarity)
+                    and keep_order(text_of(i), text_of(j), similarity)):
                 group[group == group[j]] = group[i]
                 yield rows[i]["node"], rows[j]["node"]
 
@@ -242,7 +266,7 @@ def _compare_cells(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
 
 def _join_groups(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) between near copies of different groups among the ``members`` of buckets."""
-    used = texts.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", "text")
+    used = texts.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     cells = (members.withColumn("blocks", F.expr(f"cast(ceil(members / {BLOCK_ROWS}) as int)"))
              .withColumn("side", F.expr("cast(pmod(xxhash64(node, 1), blocks) as int)"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
@@ -261,6 +285,8 @@ def group_near_copies(df: DataFrame, id_column: str, text_column: str, similarit
     """
     texts = df.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     texts = texts.withColumn("node", F.xxhash64("text"))
+    # Texts travel compressed, since a document goes to each of its mixed buckets.
+    packed = texts.select("node", "text").mapInArrow(_deflate, "node long, packed binary")
     kind = dict(texts.dtypes)["id"]
     traits = ", ".join(["size int", "most int", *(f"{name} long" for name in _BITS)])
     nodes = checkpointed(
@@ -275,14 +301,14 @@ def group_near_copies(df: DataFrame, id_column: str, text_column: str, similarit
     starred = (members.join(heads, bucket).filter("node != head")
                .select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct())
     tried = checkpointed(starred.join(side("a"), "a").join(side("b"), "b").filter(_alike(similarity)).select("a", "b"))
-    links = checkpointed(_near(tried, texts, similarity))
+    links = checkpointed(_near(tried, packed, similarity))
 
     groups = connected_components(links)
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (placed.groupBy(*bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
              .filter("low != high").drop("low", "high"))
     apart = placed.join(mixed, bucket)
-    more = checkpointed(_join_groups(apart, nodes, texts, similarity))
+    more = checkpointed(_join_groups(apart, nodes, packed, similarity))
 
     groups = connected_components(links.unionByName(more))
     result = (nodes.select("node", "first_id").join(groups, "node", "left")
