@@ -10,7 +10,8 @@ within a band finds at most a fifth of the words changed.
 
 Equal texts count as one. In each bucket of a sketch, all members are first
 compared with a single one, another for each bucket, which settles large
-groups of copies at linear cost. Only buckets that still hold members of
+groups of copies at linear cost: each document begins with its largest bucket,
+and its other pairs are compared only if they could still join groups. Only buckets that still hold members of
 different groups are then compared in full, in blocks of bounded size, and
 only the links that join groups leave a task. Pairs whose one-bit minima differ
 too often for the similarity asked for are left out before their texts are compared.
@@ -40,7 +41,7 @@ SKETCHES, SKETCH_RUNS = 16, 3
 MINIMA_WORDS = 8
 #: Standard deviations by which minima may differ more often than at the least similarity.
 MARGIN = 3.3
-#: Documents of a bucket that are compared in one block, on average.
+#: Documents of a bucket that are compared in one block or with one copy of a text, on average.
 BLOCK_ROWS = 1000
 SEED = 11
 
@@ -224,14 +225,30 @@ def _alike(similarity: float) -> Column:
 
 
 def _near(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes whose texts are near copies."""
+    """The pairs (``a``, ``b``) of nodes whose texts are near copies.
+
+    ``b`` may stand in about ``members`` pairs; the text of a frequent one is given to several tasks.
+    """
     needed = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     used = texts.join(needed, "node", "left_semi").dropDuplicates(["node"])
     side = lambda name: used.select(F.col("node").alias(name), F.col("packed").alias(f"packed_{name}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "packed_a", "packed_b")
+    salted = pairs.withColumn("salt", F.expr(f"pmod(xxhash64(a), ceil(members / {BLOCK_ROWS}))"))
+    spread = salted.select("b", "salt").distinct().join(side("b"), "b")
+    return (salted.join(side("a"), "a").join(spread, ["b", "salt"]).select("a", "b", "packed_a", "packed_b")
             .mapInArrow(lambda batches: _verify(batches, similarity), "a long, b long"))
 
 
+def _as_links(groups: DataFrame) -> DataFrame:
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose ends are not in one group yet."""
+    for end in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
+    return pairs.filter("coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b", "members")
+
+
 def _groups_in_cell(rows: list[dict], similarity: float) -> Iterator[tuple[int, int]]:
     """Links between documents of one cell that join different groups."""
     sizes, most, sketch, side = (np.array([r[name] for r in rows]) for name in ("size", "most", "sketch", "side"))
@@ -298,19 +315,22 @@ def group_near_copies(df: DataFrame, id_column: str, text_column: str, similarit
 
     heads = (members.groupBy(*bucket).agg(F.min_by("node", F.xxhash64("node", *bucket)).alias("head"), F.count("*").alias("members"))
              .filter("members > 1"))
-    starred = (members.join(heads, bucket).filter("node != head")
-               .select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct())
-    tried = checkpointed(starred.join(side("a"), "a").join(side("b"), "b").filter(_alike(similarity)).select("a", "b"))
-    links = checkpointed(_near(tried, packed, similarity))
+    starred = (members.join(heads, bucket).filter("node != head").groupBy(F.least("node", "head"), F.greatest("node", "head"))
+               .agg(F.max(F.struct("members", "node", "head")).alias("pair"))
+               .select(F.col("pair.node").alias("a"), F.col("pair.head").alias("b"), "pair.members"))
+    pairs = checkpointed(starred.join(side("a"), "a").join(side("b"), "b").filter(_alike(similarity)).select("a", "b", "members"))
+    largest = pairs.groupBy("a").agg(F.max(F.struct("members", "b")).alias("pair")).select("a", "pair.b", "pair.members")
+    groups = connected_components(checkpointed(_near(largest, packed, similarity)))
+    open_pairs = _between_groups(pairs.join(largest, ["a", "b"], "left_anti"), groups)
+    groups = connected_components(_as_links(groups).unionByName(checkpointed(_near(open_pairs, packed, similarity))))
 
-    groups = connected_components(links)
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (placed.groupBy(*bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
              .filter("low != high").drop("low", "high"))
     apart = placed.join(mixed, bucket)
     more = checkpointed(_join_groups(apart, nodes, packed, similarity))
 
-    groups = connected_components(links.unionByName(more))
+    groups = connected_components(_as_links(groups).unionByName(more))
     result = (nodes.select("node", "first_id").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     firsts = result.groupBy("component").agg(F.min("first_id").alias("component_id"))
