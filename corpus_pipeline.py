@@ -21,9 +21,12 @@ from pricetide.sources.tables import read_table
 
 def drop_bad_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), "text", "lang", "source")
+    # Only ids and hashes go through the rules' shuffles; documents equal in all that is judged share a verdict.
+    judged_parts = F.xxhash64("text", "lang", "source")
+    rows = docs.select(F.col("doc_id").alias("id"), judged_parts.alias("parts"), "text", "lang", "source")
     judged = quality_rules.judge_documents(rows, "text", ["lang", "source"])
-    return judged.filter("kept").select("row.document.*")
+    rejected = judged.filter(~F.coalesce("kept", F.lit(False))).select("row.id", "row.parts")
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["id"]) & (judged_parts == rejected["parts"]), "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
