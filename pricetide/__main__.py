@@ -2,6 +2,7 @@
 
     python -m pricetide list
     python -m pricetide report price_moves_by_group --tables /data/prices [--out /data/out/moves] [--show 20]
+    python -m pricetide report spot_history_by_prefix --tables /data/prices --set prefix=g5
     python -m pricetide init-warehouse --warehouse /data/wh --tables /data/prices
     python -m pricetide spot-sync --warehouse /data/wh --pages /data/landed/spot_pages [--as-of 2026-09-30]
     python -m pricetide backfill --warehouse /data/wh --pages /data/landed/spot_pages
@@ -19,6 +20,7 @@ import argparse
 import datetime as dt
 import inspect
 import json
+from collections.abc import Callable
 
 from pricetide import reports
 from pricetide.schemas import SPOT_PAGES, TABLE_SCHEMAS
@@ -33,6 +35,25 @@ def report_functions() -> dict:
             if fn.__module__ == reports.__name__ and not name.startswith("_")}
 
 
+def read_parameters(report: Callable, given: list[str]) -> dict:
+    """Values of ``name=value`` texts, read as the type of the report's default for that parameter."""
+    defaults = {name: p.default for name, p in inspect.signature(report).parameters.items() if p.default is not p.empty}
+    values = {}
+    for text in given:
+        name, _, value = text.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{report.__name__} has no parameter {name!r}; it has: {', '.join(defaults) or 'none'}")
+        if isinstance(defaults[name], bool):
+            if value not in ("true", "false"):
+                raise ValueError(f"{name} must be true or false")
+            values[name] = value == "true"
+        elif isinstance(defaults[name], dt.date):
+            values[name] = dt.date.fromisoformat(value)
+        else:
+            values[name] = value
+    return values
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m pricetide")
     parser.add_argument("--master", default=None)
@@ -44,6 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out")
     rep.add_argument("--show", type=int, default=20)
+    rep.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", dest="parameters")
     init = sub.add_parser("init-warehouse")
     init.add_argument("--warehouse", required=True)
     init.add_argument("--tables", required=True)
@@ -64,13 +86,20 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:32s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
 
+    if args.command == "report":
+        report = report_functions()[args.name]
+        try:
+            parameters = read_parameters(report, args.parameters)
+        except ValueError as error:
+            parser.error(str(error))
+
     extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = build_session(master=args.master, extra_conf=extra)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
 
     if args.command == "report":
-        df = report_functions()[args.name](spark, args.tables)
+        df = report(spark, args.tables, **parameters)
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:

@@ -68,10 +68,14 @@ select (select count(*) from spot_prices)
 def duplicate_rows(spot: DataFrame, id_bucket_width: int = ID_BUCKET_WIDTH) -> DataFrame:
     """Rows that repeat an earlier-saved observation, with their rank by id inside the repeat group.
 
-    A huge repeat group is split into id ranges of at most ``id_bucket_width``
-    ids (ids are unique), so no single task sorts more than that many rows.
+    Only rows of observations saved more than once are numbered. A huge repeat
+    group is split into id ranges of at most ``id_bucket_width`` ids (ids are
+    unique), so no single task sorts more than that many rows.
     """
-    ranked = bucketed_row_number(spot, SPOT_OBSERVATION_KEY, ["id"],
+    counts = spot.groupBy(*SPOT_OBSERVATION_KEY).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    repeated = counts.select(*(F.col(c).alias(f"repeated_{c}") for c in SPOT_OBSERVATION_KEY))
+    same = [F.col(c).eqNullSafe(F.col(f"repeated_{c}")) for c in SPOT_OBSERVATION_KEY]
+    ranked = bucketed_row_number(spot.join(repeated, same, "left_semi"), SPOT_OBSERVATION_KEY, ["id"],
                                  F.floor(F.col("id") / F.lit(id_bucket_width)), out="dup_rank")
     return ranked.filter("dup_rank >= 2").select(*SPOT_COLUMNS, "dup_rank")
 
@@ -180,10 +184,15 @@ group by 1, 2, 3, 4
 
 
 def cheapest_zone_per_day(spot: DataFrame) -> DataFrame:
-    """Zone with the lowest price per day, type and product; ties go to the smallest zone name."""
-    best = F.min(F.struct(F.col("price"), F.col("availability_zone"))).alias("best")
-    return (spot.groupBy(F.to_date("ts").alias("obs_date"), "instance_type", "product_description")
-            .agg(best)
+    """Zone with the lowest price per day, type and product; ties go to the smallest zone name.
+
+    The minimum of each zone is a hash aggregation over all rows; only its
+    small result is sorted to pick the zone.
+    """
+    group = ["obs_date", "instance_type", "product_description"]
+    per_zone = (spot.groupBy(F.to_date("ts").alias("obs_date"), *group[1:], "availability_zone")
+                .agg(F.min("price").alias("price")))
+    return (per_zone.groupBy(*group).agg(F.min(F.struct("price", "availability_zone")).alias("best"))
             .select("obs_date", "instance_type", "product_description",
                     F.col("best.availability_zone").alias("availability_zone"),
                     F.col("best.price").alias("min_price")))

@@ -2,11 +2,13 @@
 
 Every function takes a SparkSession and the folder holding the tables
 (``<folder>/<table>.parquet``) and returns the report as a lazy DataFrame.
-Parameters keep the defaults of the underlying operators.
+Some take further parameters, whose defaults are those of the underlying operators.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import changes, discount, ledger, pricelist, spot, spot_pages, watchlist
@@ -46,14 +48,16 @@ def dedup_spot_prices(spark: SparkSession, folder: str) -> DataFrame:
     return spot.dedup(Tables(spark, folder).spot_prices)
 
 
-def spot_history_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
-    """Ordered spot history of the p3 family."""
-    return spot.history_by_prefix(Tables(spark, folder).spot_prices)
+def spot_history_by_prefix(spark: SparkSession, folder: str, prefix: str = "p3") -> DataFrame:
+    """Ordered spot history of the instance types that start with ``prefix``."""
+    return spot.history_by_prefix(Tables(spark, folder).spot_prices, prefix)
 
 
-def spot_rows_on_date(spark: SparkSession, folder: str) -> DataFrame:
+def spot_rows_on_date(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 8, 15),
+                      availability_zone: str = "us-east-1a", instance_type: str = "g4x.xlarge",
+                      product_description: str = "Linux/UNIX") -> DataFrame:
     """Spot rows of one zone, type and product on one date."""
-    return spot.rows_on_date(Tables(spark, folder).spot_prices)
+    return spot.rows_on_date(Tables(spark, folder).spot_prices, day, availability_zone, instance_type, product_description)
 
 
 def spot_price_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,24 +123,24 @@ def coverage_hit(spark: SparkSession, folder: str) -> DataFrame:
 
 # Ledger planning -----------------------------------------------------------
 
-def hours_to_fetch(spark: SparkSession, folder: str) -> DataFrame:
+def hours_to_fetch(spark: SparkSession, folder: str, as_of: dt.date = ledger.DEFAULT_AS_OF) -> DataFrame:
     """Hours of the 91-day window not yet fetched."""
-    return ledger.hours_to_fetch(spark, Tables(spark, folder).query_runs)
+    return ledger.hours_to_fetch(spark, Tables(spark, folder).query_runs, as_of)
 
 
-def days_to_fetch(spark: SparkSession, folder: str) -> DataFrame:
+def days_to_fetch(spark: SparkSession, folder: str, as_of: dt.date = ledger.DEFAULT_AS_OF) -> DataFrame:
     """Days of the 91-day window without any fetched hour."""
-    return ledger.days_to_fetch(spark, Tables(spark, folder).query_runs)
+    return ledger.days_to_fetch(spark, Tables(spark, folder).query_runs, as_of)
 
 
-def next_hours_batch(spark: SparkSession, folder: str) -> DataFrame:
+def next_hours_batch(spark: SparkSession, folder: str, as_of: dt.date = ledger.DEFAULT_AS_OF) -> DataFrame:
     """The newest 250 unfetched hours."""
-    return ledger.next_hours_batch(spark, Tables(spark, folder).query_runs)
+    return ledger.next_hours_batch(spark, Tables(spark, folder).query_runs, as_of)
 
 
-def ledger_rows_for_batch(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_rows_for_batch(spark: SparkSession, folder: str, as_of: dt.date = ledger.DEFAULT_AS_OF) -> DataFrame:
     """Ledger rows a sync records for its batch of hours."""
-    return ledger.ledger_rows_for_batch(spark, Tables(spark, folder).query_runs)
+    return ledger.ledger_rows_for_batch(spark, Tables(spark, folder).query_runs, as_of)
 
 
 def unparsed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,35 +233,38 @@ def contract_terms(spark: SparkSession, folder: str) -> DataFrame:
     return changes.contract_terms(Tables(spark, folder).on_demand_prices)
 
 
-def price_cuts(spark: SparkSession, folder: str) -> DataFrame:
+def price_cuts(spark: SparkSession, folder: str, ordered: bool = False) -> DataFrame:
     """Range and history of g4 RHEL No-Upfront hourly one-year GPU groups."""
-    return changes.price_cuts(Tables(spark, folder).on_demand_prices)
+    return changes.price_cuts(Tables(spark, folder).on_demand_prices, ordered)
 
 
-def recent_price_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Price-cut history after 2023-01-01."""
-    return changes.recent_price_changes(Tables(spark, folder).on_demand_prices)
+def recent_price_changes(spark: SparkSession, folder: str, cutoff: dt.date = changes.RECENT_CUTOFF,
+                         ordered: bool = False) -> DataFrame:
+    """Price-cut history after ``cutoff``."""
+    return changes.recent_price_changes(Tables(spark, folder).on_demand_prices, cutoff, ordered)
 
 
-def changed_group_history(spark: SparkSession, folder: str) -> DataFrame:
+def changed_group_history(spark: SparkSession, folder: str, cutoff: dt.date = changes.CHANGED_GROUP_CUTOFF,
+                          ordered: bool = False) -> DataFrame:
     """History of RHEL dedicated hourly GPU groups with a varying, recently changed price."""
-    return changes.changed_group_history(Tables(spark, folder).on_demand_prices)
+    return changes.changed_group_history(Tables(spark, folder).on_demand_prices, cutoff, ordered)
 
 
-def price_differentials(spark: SparkSession, folder: str) -> DataFrame:
+def price_differentials(spark: SparkSession, folder: str, from_date: dt.date = changes.DIFFERENTIALS_FROM,
+                        ordered: bool = False) -> DataFrame:
     """Prices of varying GPU groups traced to their price-list version."""
     t = Tables(spark, folder)
-    return changes.price_differentials(t.on_demand_prices, t.price_files)
+    return changes.price_differentials(t.on_demand_prices, t.price_files, from_date, ordered)
 
 
-def daily_representative_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per group and date for us-east-1 hourly groups whose price moved."""
-    return changes.daily_representative_prices(Tables(spark, folder).on_demand_prices)
+def daily_representative_prices(spark: SparkSession, folder: str, region: str = changes.REPORT_REGION) -> DataFrame:
+    """One row per group and date for the hourly groups of a region whose price moved."""
+    return changes.daily_representative_prices(Tables(spark, folder).on_demand_prices, region)
 
 
-def price_moves_by_group(spark: SparkSession, folder: str) -> DataFrame:
+def price_moves_by_group(spark: SparkSession, folder: str, region: str = changes.REPORT_REGION) -> DataFrame:
     """Distinct dated prices per GPU price group whose price moved, with SQL flag."""
-    return changes.price_moves_by_group(Tables(spark, folder).on_demand_prices)
+    return changes.price_moves_by_group(Tables(spark, folder).on_demand_prices, region)
 
 
 def rate_price_changes(spark: SparkSession, folder: str) -> DataFrame:
