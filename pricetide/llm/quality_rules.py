@@ -7,6 +7,8 @@ rejected if its Mahalanobis distance from the bulk of the group is too large.
 Centre and spread come from the minimum-covariance-determinant method, which
 junk cannot shift: the three quarters of a group that lie closest together are
 found by repeated concentration steps, each a grouped aggregation over all rows.
+Repeats are left to the fixed rule: most texts have none, so that beside them a
+single repeated sentence would look like an outlier.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ LEAST_SPREAD = 0.03
 _SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 _SPACES = np.frombuffer(b" \t\n\r\x0b\x0c", np.uint8)
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks"]
-STATISTICS = ["word_length", "symbols", "capitals", "marks", "repeats"]
+STATISTICS = ["word_length", "symbols", "capitals", "marks"]
 
 
 def text_counts(text: str) -> tuple[int, ...]:
@@ -90,7 +92,7 @@ def _statistics() -> list[Column]:
     length = F.log((F.col("word_chars") + 250) / (F.col("n_words") + 50)) / 2
     return [c.alias(name) for c, name in zip(
         [length, share("n_symbols", "word_chars", 0.0), share("n_capitals", "word_chars", 0.03),
-         share("n_marks", "word_chars", 0.0), share("n_repeat_words", "n_words", 0.0)], STATISTICS)]
+         share("n_marks", "word_chars", 0.0)], STATISTICS)]
 
 
 def _estimates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

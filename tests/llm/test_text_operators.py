@@ -95,6 +95,17 @@ def test_counts_and_empty_table_of_the_quality_rules(spark, odd):
     assert quality_rules.judge_documents(odd.limit(0), "text", ["ids"]).count() == 0
 
 
+def test_one_repeated_sentence_does_not_reject_a_text(spark):
+    rng = random.Random(5)
+    texts = [" ".join(random_words(rng, 150)) for _ in range(300)]
+    sentence = " ".join(random_words(rng, 12))
+    texts.append(" ".join([sentence, *random_words(rng, 126), sentence]))
+    texts.append(" ".join(w + "#$" for w in random_words(rng, 150)))
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "id int, text string, lang string")
+    judged = {r.row.id: r for r in quality_rules.judge_documents(df, "text", ["lang"]).collect()}
+    assert judged[300].n_repeat_words == 24 and judged[300].kept and not judged[301].kept
+
+
 def test_repeats_equal_brute_force(spark):
     rng = random.Random(2)
     shared = " ".join(random_words(rng, 40))
