@@ -23,36 +23,66 @@ from pricetide.llm.frames import checkpointed, slices, texts_of
 #: Least cosine of a notice and a template.
 LEAST_COSINE = 0.6
 
-# Standard short notices, as their licences' publishers word them, and common ways to name the licence in one line.
+
+def _gnu(title: str, short: str, version: str) -> list[str]:
+    """The notices of a GNU licence, which differ in its title and version only."""
+    full = f"GNU {title} General Public License".replace("  ", " ")
+    return [f"This work is licensed under the {full}, version {version}", f"Licensed under the {full}, version {version}",
+            f"{full} Version {version}", f"Licensed under the {short} version {version}",
+            *(f"SPDX-License-Identifier: {short}-{version}{end}" for end in ("", " only", " or later")),
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the {full} as published "
+            f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version",
+            f"This program is free software; you can redistribute it and/or modify it under the terms of the {full} version "
+            f"{version} as published by the Free Software Foundation"]
+
+
+def _creative_commons(short: str, title: str) -> list[str]:
+    return [f"Licensed under {short} 4.0", f"SPDX-License-Identifier: {short} 4.0",
+            f"This work is licensed under a Creative Commons {title} 4.0 International License"]
+
+
+# Standard short and long notices, as their licences' publishers word them, and common ways to name the licence in one line.
 TEMPLATES = {
-    "MIT": ["Released under the MIT License", "SPDX-License-Identifier: MIT",
+    "MIT": ["Released under the MIT License", "SPDX-License-Identifier: MIT", "The MIT License (MIT)",
+            "This source code is licensed under the MIT license found in the LICENSE file in the root directory of this source tree",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files, to deal in the Software without restriction",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files, to deal in the Software without restriction"],
+            "documentation files (the Software), to deal in the Software without restriction, including without limitation the "
+            "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+            "permit persons to whom the Software is furnished to do so, subject to the following conditions"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0",
                    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
                    "compliance with the License"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0"],
+    "GPL-3.0": _gnu("", "GPL", "3"),
+    "GPL-2.0": _gnu("", "GPL", "2"),
+    "LGPL-3.0": _gnu("Lesser", "LGPL", "3"),
+    "LGPL-2.1": _gnu("Lesser", "LGPL", "2.1"),
+    "AGPL-3.0": _gnu("Affero", "AGPL", "3"),
     "BSD-3-Clause": ["Released under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause",
+                     "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-                "SPDX-License-Identifier: MPL-2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0", "SPDX-License-Identifier: CC0-1.0"],
-    "Proprietary": ["All rights reserved. No part may be reproduced without permission"],
+                "Licensed under the Mozilla Public License, version 2.0", "SPDX-License-Identifier: MPL-2.0"],
+    "CC-BY-4.0": _creative_commons("CC BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("CC BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _creative_commons("CC BY-NC", "Attribution-NonCommercial"),
+    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0", "Licensed under CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0",
+                "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
+    "Proprietary": ["All rights reserved", "Copyright (c) All rights reserved",
+                    "All rights reserved. No part may be reproduced without permission"],
 }
-
-_CUES = ("licens", "licenc", "permission is hereby", "redistribut", "rights reserved", "public domain", "cc by", "cc0")
+#: Stands beside the notices of other licences too, and counts only without them.
+RESERVED = "Proprietary"
+
+_CUE = re.compile(r"licen[sc]|redistribut|permission\s+is\s+hereby|rights\s+reserved|public\s+domain|waived\s+all|\bcc[\s-]by|\bcc0")
+# Indents, comment marks and quotes before the first word of a line.
+_MARGIN = re.compile(r"^[^\w\n]+", re.M)
+#: Lines that a notice may begin before the one that speaks of a licence, and characters that it may go on for after it.
+LINES_BEFORE, LONGEST_NOTICE = 3, 1000
 _SENTENCE = re.compile(r"[^.!?]+(?:[.!?](?=\S)[^.!?]*)*")
-_TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)?")
+_TERM = re.compile(r"[a-z]+?(?=v[0-9])|[a-z]+|[0-9]+(?:\.[1-9][0-9]*)?")
 LICENCE_FILES = r"(?i)^(un)?licen[sc]e|^copying|^notice"
 
 
@@ -91,19 +121,32 @@ def standard_templates() -> Templates:
     return Templates(TEMPLATES)
 
 
-def _has_cue(text: str) -> bool:
-    return any(cue in text for cue in _CUES)
+def _notices(text: str) -> dict[str, None]:
+    """Lines and sentences that speak of a licence, in lower case; sentences may go on over lines up to an empty one."""
+    plain = _MARGIN.sub("", text.lower())
+    found: dict[str, None] = {}
+    end = 0
+    for cue in _CUE.finditer(plain):
+        if cue.start() < end:
+            continue
+        start = plain.rfind("\n", 0, cue.start()) + 1
+        end = plain.find("\n", start) % (len(plain) + 1)
+        parts = [plain[start:end], *_SENTENCE.findall(plain[start:end])]
+        for _ in range(LINES_BEFORE + 1):
+            wrapped = plain[start:end + LONGEST_NOTICE].partition("\n\n")[0]
+            parts += _SENTENCE.findall(wrapped.replace("\n", " "))
+            if start < 2 or plain[start - 2] == "\n":
+                break
+            start = plain.rfind("\n", 0, start - 1) + 1
+        found |= dict.fromkeys(filter(_CUE.search, parts))
+    return found
 
 
 def own_licence(text: str) -> tuple[str | None, float | None]:
     """The licence that a text names itself and its cosine; (None, None) if no notice is close enough to a template."""
-    best: tuple[float, str | None] = (0.0, None)
-    lower = text.lower()
-    if _has_cue(lower):
-        for line in filter(_has_cue, lower.split("\n")):
-            for part in filter(_has_cue, dict.fromkeys([line, *_SENTENCE.findall(line)])):
-                best = max(best, standard_templates().match(part), key=lambda found: found[0])
-    return (best[1], best[0]) if best[0] >= LEAST_COSINE else (None, None)
+    matches = [match for match in map(standard_templates().match, _notices(text)) if match[0] >= LEAST_COSINE]
+    cosine, name = max(matches, key=lambda match: (match[1] != RESERVED, match[0]), default=(None, None))
+    return name, cosine
 
 
 def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

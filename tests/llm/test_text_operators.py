@@ -1,6 +1,7 @@
 """Text operators against brute force on small rows, odd ones included. All texts and credentials are made up for the tests."""
 
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -145,3 +146,42 @@ def test_licences_come_from_the_nearest_directory(spark):
             (4, "z/y", None), (5, None, "x"), (6, "a/q", "Licensed under the Apache License, Version 2.0.")]
     got = licences.find_licences(spark.createDataFrame(rows, "id int, p string, t string"), "id", "p", "t").collect()
     assert {r.id: r.licence for r in got} == {1: "MIT", 2: "CC-BY-NC-4.0", 3: "CC-BY-NC-4.0", 4: None, 5: None, 6: "Apache-2.0"}
+
+
+GNU_NOTICE = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+              "Free Software Foundation; either version {} of the License, or (at your option) any later version.\n\n"
+              "You should have received a copy of the GNU {} along with this program.")
+NOTICES = [
+    ("GPL-2.0", GNU_NOTICE.format("program", "General Public License", "2", "General Public License")),
+    ("GPL-3.0", GNU_NOTICE.format("program", "General Public License", "3", "General Public License")),
+    ("LGPL-2.1", GNU_NOTICE.format("library", "Lesser General Public License", "2.1", "Lesser General Public License")),
+    ("LGPL-3.0", GNU_NOTICE.format("library", "Lesser General Public License", "3", "Lesser General Public License")),
+    ("AGPL-3.0", GNU_NOTICE.format("program", "Affero General Public License", "3", "Affero General Public License")),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "Licensed under the GPLv2."), ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0-or-later"),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
+    ("MIT", "Released under the MIT License."),
+    ("MIT", "Copyright (c) 2020 Jo Doe\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software "
+            'and associated documentation files (the "Software"), to deal in the Software without restriction, including without '
+            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
+            "and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("Apache-2.0", 'Copyright 2020 Jo Doe. All rights reserved.\nLicensed under the Apache License, Version 2.0 (the "License"); you may '
+                   "not use this file except in compliance with the License."),
+    ("BSD-3-Clause", "Copyright (c) 2020, Jo Doe. All rights reserved.\n\nRedistribution and use in source and binary forms, with or "
+                     "without modification, are permitted provided that the following conditions are met:"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
+    ("Proprietary", "All rights reserved."), ("Proprietary", "Copyright (c) 2020 Jo Doe. All rights reserved."),
+    (None, "The driver had no licence with them when the police stopped the car."),
+]
+
+
+@pytest.mark.parametrize("name, notice", NOTICES)
+def test_common_notices_name_their_licence(name, notice):
+    assert licences.own_licence("Some text.\n" + notice.replace("\n", " ") + "\nmore text")[0] == name
+    for width in range(30, 100, 5):
+        lines = [line for part in notice.split("\n") for line in textwrap.wrap(part, width) or [""]]
+        assert licences.own_licence("\n".join(f"# {line}".rstrip() for line in lines))[0] == name, width
