@@ -5,7 +5,8 @@ scores minus the odds, learned from labelled pages, that it stands outside the
 main text: a paragraph costs next to nothing, a list of links or a footer far
 more than its words bring. One linear scan finds the run with the highest
 score, which is the main text. Elements that never hold it, such as scripts,
-forms, menus and reader comments, are left out wherever they stand.
+forms, menus and reader comments, are left out wherever they stand and cost
+nothing. Nor do tags inside an element that marks the main text itself.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.frames import slices, texts_of
 
-#: Labelled pages that the weights are learned from, at most.
-TRAINING_PAGES = 500
 #: Points that a tag costs for each page in which it stands outside the main text and never inside.
 OUTSIDE_COST = 1000.0
 
@@ -47,15 +46,15 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 
 
 class Tag:
-    """A tag of a page, with its place."""
+    """A tag of a page, with its place; ``left_out`` if it stands for an element whose content is left out."""
 
-    __slots__ = ("name", "closes", "other", "start", "end")
+    __slots__ = ("name", "closes", "other", "left_out", "start", "end")
 
     def __init__(self, match: re.Match):
         self.start, self.end = match.span()
         self.name = (match["name"] or "").lower()
         self.closes = bool(match["close"])
-        self.other = self.name in OTHER_ELEMENTS
+        self.other, self.left_out = self.name in OTHER_ELEMENTS, False
         if not self.closes and self.name and not self.other and match["attributes"]:
             labels = " ".join(a or b or c for a, b, c in _LABEL.findall(match["attributes"])).lower()
             self.other = bool(labels) and not OTHER_LABELS.isdisjoint(re.split(r"[^a-z]+", labels))
@@ -74,12 +73,13 @@ def read_page(page: str) -> Iterator[tuple[str, Tag | None]]:
     at = i = 0
     while i < len(tags):
         tag = tags[i]
-        yield page[at:tag.start], tag
-        at = tag.end
+        text, at = page[at:tag.start], tag.end
         if tag.other and not tag.closes and tag.name not in VOID:
             after = _closing(tags, ends[tag.name], i)
             if after is not None:
                 i, at = after, tags[after].end
+                tag.left_out = True
+        yield text, tag
         i += 1
     yield page[at:], None
 
@@ -96,20 +96,25 @@ def _closing(tags: list[Tag], same: list[int], i: int) -> int | None:
     return None
 
 
+def marked_tags(tags: list[Tag | None], main: str = "article") -> range:
+    """Numbers of the tags inside the element ``main``; none unless the page has exactly one."""
+    first = [i for i, tag in enumerate(tags) if tag and tag.name == main and not tag.left_out]
+    if len(first) != 2 or tags[first[0]].closes or not tags[first[1]].closes:
+        return range(0)
+    return range(first[0] + 1, first[1])
+
+
 def count_tags(page: str, main: str = "article") -> Counter:
     """(tag, whether inside the main element) of one page, counted; nothing if the page has no such element."""
-    keys = [tag.key for _, tag in read_page(page) if tag and tag.name]
-    if keys.count(main) != 1 or keys.count("/" + main) != 1:
+    tags = [tag for _, tag in read_page(page)]
+    inside = marked_tags(tags, main)
+    if not inside.stop:
         return Counter()
-    first, last = keys.index(main), keys.index("/" + main)
-    return Counter((key, first < i < last) for i, key in enumerate(keys))
+    return Counter((tag.key, i in inside) for i, tag in enumerate(tags) if tag and tag.name and not tag.left_out)
 
 
-def learn_weights(pages: Iterable[str], main: str = "article") -> dict[str, float]:
-    """Points of each tag from pages whose main text is marked by an element ``main``."""
-    counts: Counter = Counter()
-    for page in pages:
-        counts.update(count_tags(page, main))
+def tag_weights(counts: Counter) -> dict[str, float]:
+    """Points of each tag from how often it stands outside and inside the main text."""
     weights = {}
     for key in {key for key, _ in counts}:
         outside, inside = counts[key, False], counts[key, True]
@@ -117,7 +122,15 @@ def learn_weights(pages: Iterable[str], main: str = "article") -> dict[str, floa
     return weights
 
 
-def main_text(page: str, weights: dict[str, float]) -> str:
+def learn_weights(pages: Iterable[str], main: str = "article") -> dict[str, float]:
+    """Points of each tag from pages whose main text is marked by an element ``main``."""
+    counts: Counter = Counter()
+    for page in pages:
+        counts.update(count_tags(page, main))
+    return tag_weights(counts)
+
+
+def main_text(page: str, weights: dict[str, float], main: str = "article") -> str:
     """The blocks of the best-scoring run, one to a line; empty if the page has no words."""
     blocks: list[str] = []
     score = best = 0.0
@@ -130,14 +143,16 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         if text:
             blocks.append(text)
 
-    for text, tag in read_page(page):
+    parts = list(read_page(page))
+    marked = marked_tags([tag for _, tag in parts], main)
+    for i, (text, tag) in enumerate(parts):
         line.append(text)
         score += len(text.split())
         if score > best:
             best, best_run = score, (start, len(blocks) + 1)
         if tag is None or not tag.name:
             continue
-        cost = weights.get(tag.key, 0.0)
+        cost = 0.0 if tag.left_out or i in marked else weights.get(tag.key, 0.0)
         if tag.name == "br":
             line.append(" ")
         if tag.name not in INLINE or score + cost <= 0:
@@ -166,7 +181,17 @@ def extract_main_text(df: DataFrame, html_column: str, weights: dict[str, float]
     return df.select(*kept, html_column).mapInArrow(extract, schema)
 
 
-def weights_from(df: DataFrame, html_column: str, pages: int = TRAINING_PAGES, main: str = "article") -> dict[str, float]:
-    """Weights learned on at most ``pages`` pages that mark their main text themselves."""
-    marked = df.filter(F.col(html_column).contains(f"<{main}")).select(html_column).limit(pages)
-    return learn_weights((row[0] for row in marked.toLocalIterator()), main)
+def weights_from(df: DataFrame, html_column: str, main: str = "article") -> dict[str, float]:
+    """Weights learned on all pages that mark their main text themselves."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in slices(batches):
+            for page in texts_of(batch.column("html")):
+                counts.update(count_tags(page, main))
+        rows = [{"tag": tag, "inside": inside, "n": n} for (tag, inside), n in counts.items()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("tag", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())]))
+
+    marked = df.select(F.col(html_column).alias("html")).filter(F.col("html").ilike(f"%<{main}%"))
+    counts = marked.mapInArrow(count, "tag string, inside boolean, n long").groupBy("tag", "inside").agg(F.sum("n").alias("n"))
+    return tag_weights(Counter({(row.tag, row.inside): row.n for row in counts.collect()}))

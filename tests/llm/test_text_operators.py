@@ -42,6 +42,24 @@ def test_main_text_is_the_article():
     assert page_text.main_text("", weights) == "" and page_text.main_text("<p>", weights) == ""
 
 
+def test_inner_elements_do_not_cut_an_article():
+    plain = "<body><div>menu</div><article><p>text</p></article><div>imprint</div></body>"
+    weights = page_text.learn_weights([plain] * 600)
+    page = ("<body><div>menu</div><article><p>First part</p><div>in a box</div><div class='ad'>buy this</div><p>Last part</p></article>"
+            "<div>imprint</div></body>")
+    assert page_text.main_text(page, weights) == "First part\nin a box\nLast part"
+    advert = "<div>menu</div><p>First part</p><div class='ad'>buy this</div><p>Last part of it</p><div>imprint</div>"
+    assert page_text.main_text(advert, weights) == "First part\nLast part of it"
+
+
+def test_tag_weights_come_from_all_pages(spark):
+    first = "<body><div>menu</div><article><p>text</p></article></body>"
+    later = "<body><ARTICLE><div>text</div></ARTICLE></body>"
+    pages = spark.createDataFrame([(first,)] * 600 + [(later,)] * 600 + [(None,), ("<p>no article",)], "html string").coalesce(1)
+    weights = page_text.weights_from(pages, "html")
+    assert weights == page_text.learn_weights([first] * 600 + [later] * 600) and weights["div"] > -2
+
+
 def test_packing_has_no_gap_and_loses_nothing(spark, odd):
     placed = packing.pack(packing.cut_pieces(odd, "doc_id", "text", capacity=64), 64, group_pieces=5).collect()
     assert sum(r.length for r in placed) == sum(r.length for r in packing.cut_pieces(odd, "doc_id", "text", capacity=64).collect())
