@@ -64,8 +64,19 @@ def find_anchors(data: bytes, length: int = LENGTH) -> np.ndarray:
     return np.concatenate(found)
 
 
+def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each ``node``, so that a text with many copies is searched about once per task, not per copy."""
+    seen: set[int] = set()
+    for batch in batches:
+        first = []
+        for node in batch.column("node").to_pylist():
+            first.append(node not in seen)
+            seen.add(node)
+        yield batch.filter(pa.array(first, pa.bool_()))
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(without_copies(batches)):
         anchors = [find_anchors(text.encode(), length) for text in texts_of(batch.column("text"))]
         nodes = np.repeat(batch.column("node").to_numpy(), [len(a) for a in anchors])
         hashes, at, first, last = np.concatenate(anchors).T
@@ -174,7 +185,7 @@ def _runs(batches: Iterator[pa.RecordBatch], buckets: int, length: int) -> Itera
         return pa.RecordBatch.from_pylist(rows, pa.schema([("bucket", pa.int32()), ("numbers", pa.binary()),
                                                            ("rests", pa.binary()), ("lefts", pa.binary())]))
 
-    for batch in slices(batches, 200):
+    for batch in slices(without_copies(batches), 200):
         hits = batch.column("hits").to_pylist()
         for node, text, own in zip(batch.column("node").to_pylist(), texts_of(batch.column("text")), hits):
             data = text.encode()

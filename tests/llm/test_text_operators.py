@@ -5,6 +5,7 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,6 +138,20 @@ def test_repeats_equal_brute_force(spark):
         assert (r.n_bytes, r.n_removed) == (len(data), len(covered))
 
 
+def test_copies_of_a_text_add_no_suffixes():
+    text = " ".join(random_words(random.Random(6), 60))
+    hits = [{"hash": int(h), "place": int(at << 16 | at - first << 8 | at - last)}
+            for h, at, first, last in repeat_removal.find_anchors(text.encode(), 50)]
+
+    def suffixes(copies):
+        batch = pa.RecordBatch.from_pylist([{"node": 7, "text": text, "hits": hits}] * copies)
+        return sum(len(row["numbers"]) // 56 for run in repeat_removal._runs(iter([batch, batch]), 1, 50) for row in run.to_pylist())
+
+    assert suffixes(1) == suffixes(500) == len(hits)
+    one = pa.RecordBatch.from_pylist([{"node": 7, "text": text}])
+    assert sum(b.num_rows for b in repeat_removal._anchor_rows(iter([one] * 30), 50)) == len(hits)
+
+
 def test_near_copies_are_grouped_and_others_stay(spark):
     rng = random.Random(3)
     words = random_words(rng, 300, 5000)
