@@ -6,15 +6,17 @@ Each function takes a session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.llm import (bpe, near_dedup, packing, page_text, quality_model, quality_rules, repeat_removal, secret_scan,
+from pricetide.llm import (bpe, mixing, near_dedup, packing, page_text, quality_model, quality_rules, repeat_removal, secret_scan,
                            vector_dedup)
 from pricetide.sources.tables import read_table
 
 #: Score from which a text counts as good.
 GOOD_SCORE = 0.3
+#: Weights of the sources in a training mix, repeated over the sources in order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +84,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality_model.score_texts(documents, "doc_id", "text", model).select(
         F.col("id").alias("doc_id"), F.coalesce(held_out("id"), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a training mix takes from every document; sources weigh 5, 2 and 1 in turn, by name."""
+    documents = read_table(spark, folder, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weights = documents.select("source").distinct().select(
+        "source", F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (place % len(SOURCE_WEIGHTS) + 1).cast("int")).alias("weight"))
+    mixed = mixing.mix_sources(documents, "doc_id", "text", "source", weights)
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
