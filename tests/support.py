@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["spot_prices", "spot_pages", "query_runs", "price_files", "price_rows", "on_demand_prices",
-          "instance_types", "watchlists", "offer_index_docs"]
+          "instance_types", "watchlists", "offer_index_docs", "embeddings"]
 
 
 def data_dir(scale: str) -> str:
