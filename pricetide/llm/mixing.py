@@ -25,7 +25,7 @@ from pricetide.llm.frames import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source that one block holds, on average.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 4_000
 #: A document counts as large if it has more than this share of the words of all smaller ones in its block.
 LARGE = 0.01
 SEED = 11
