@@ -36,8 +36,9 @@ def report_functions() -> dict:
 
 
 def read_parameters(report: Callable, given: list[str]) -> dict:
-    """Values of ``name=value`` texts, read as the type of the report's default for that parameter."""
-    defaults = {name: p.default for name, p in inspect.signature(report).parameters.items() if p.default is not p.empty}
+    """Values of ``name=value`` texts, read as the type of that parameter; several values are separated by commas."""
+    parameters = inspect.signature(report).parameters
+    defaults = {name: p.default for name, p in parameters.items() if p.default is not p.empty}
     values = {}
     for text in given:
         name, _, value = text.partition("=")
@@ -47,6 +48,10 @@ def read_parameters(report: Callable, given: list[str]) -> dict:
             if value not in ("true", "false"):
                 raise ValueError(f"{name} must be true or false")
             values[name] = value == "true"
+        elif isinstance(defaults[name], tuple):
+            values[name] = tuple(value.split(","))
+        elif "datetime" in str(parameters[name].annotation):
+            values[name] = dt.datetime.fromisoformat(value)
         elif isinstance(defaults[name], dt.date):
             values[name] = dt.date.fromisoformat(value)
         else:

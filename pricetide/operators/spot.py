@@ -14,11 +14,13 @@ named after the stored tables; the tests compare both.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.exprs import ntz_literal
+from pricetide.functions.joins import broadcast_if_small
 from pricetide.operators.ordered import bucketed_lag, bucketed_row_number
 from pricetide.schemas import SPOT_OBSERVATION_KEY, SPOT_SERIES_KEY
 
@@ -283,3 +285,34 @@ select cast(ts as date) as obs_date, availability_zone, instance_type, product_d
 from ({SPOT_PRICE_CHANGES_SQL}) c
 group by 1, 2, 3, 4
 """
+
+
+#: Zones and start of a price-history request that names none.
+REQUEST_ZONES = ("us-east-1a", "us-east-2a", "us-west-1a", "us-west-2a")
+REQUEST_START = dt.datetime(2026, 9, 30, 12)
+
+
+def history_request(spot: DataFrame, zones: Sequence[str], types: Sequence[str], start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Saved prices of the given zones and instance types between ``start`` and ``end``, and those in effect at ``start``.
+
+    The prices in effect are the latest ones at or before ``start`` of each
+    zone, type and product, however old; several at the same moment all count. The lists and times reach the scan as
+    filters. The latest moments are found by aggregation, one row per series, so the history itself is never shuffled.
+    """
+    asked = spot.filter(F.col("availability_zone").isin(list(zones)) & F.col("instance_type").isin(list(types)))
+    before = asked.filter(F.col("ts") <= ntz_literal(start))
+    latest = before.groupBy(*SPOT_SERIES_KEY).agg(F.max("ts").alias("ts"))
+    in_effect = before.join(broadcast_if_small(latest), [*SPOT_SERIES_KEY, "ts"], "left_semi").select(*spot.columns)
+    return in_effect.unionByName(asked.filter((F.col("ts") > ntz_literal(start)) & (F.col("ts") < ntz_literal(end))))
+
+
+SPOT_HISTORY_REQUEST_SQL = """
+with asked as (
+  select * from spot_prices
+  where availability_zone in ('us-east-1a', 'us-east-2a', 'us-west-1a', 'us-west-2a')
+    and instance_type in (select unnest(items) from watchlists where list_name = 'gpu_instances'))
+select * from asked where ts > timestamp '2026-09-30 12:00' and ts < timestamp '2026-09-30 13:00'
+union all
+(select * from asked where ts <= timestamp '2026-09-30 12:00'
+ qualify rank() over (partition by availability_zone, instance_type, product_description order by ts desc) = 1)
+"""

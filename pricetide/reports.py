@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators import changes, discount, ledger, pricelist, spot, spot_pages, watchlist
+from pricetide.operators import audit, changes, discount, holding, ledger, offers, pricelist, spot, spot_pages, watchlist
 from pricetide.plans import spot_sync
 from pricetide.sources.tables import Tables
 
@@ -322,3 +322,55 @@ def price_list_version_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Rates added, removed and repriced between consecutive price-list versions per region."""
     t = Tables(spark, folder)
     return changes.version_diff(t.on_demand_prices, t.price_files)
+
+
+def spot_history_request(spark: SparkSession, folder: str, zones: tuple = spot.REQUEST_ZONES, types: tuple = (),
+                         start: dt.datetime = spot.REQUEST_START, end: dt.datetime | None = None) -> DataFrame:
+    """Prices of zones and instance types in a time window, one hour by default, and those in effect at its start.
+
+    Without ``types``, those of the watchlist of GPU types count.
+    """
+    t = Tables(spark, folder)
+    types = types or [row.item for row in watchlist.list_items(t.watchlists, watchlist.GPU_LIST).collect()]
+    return spot.history_request(t.spot_prices, zones, types, start, end or start + dt.timedelta(hours=1))
+
+
+# Prices over time and offers compared ------------------------------------------
+
+def spot_running_cost(spark: SparkSession, folder: str, until: dt.datetime = holding.DEFAULT_UNTIL) -> DataFrame:
+    """Daily cost of running an instance of every spot series without a break."""
+    return holding.running_cost(Tables(spark, folder).spot_prices, until)
+
+
+def zone_move_savings(spark: SparkSession, folder: str, until: dt.datetime = holding.DEFAULT_UNTIL) -> DataFrame:
+    """Cost of always moving to the cheapest zone against staying in the best one."""
+    return holding.zone_move_savings(Tables(spark, folder).spot_prices, until)
+
+
+def gpu_spot_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily spot price index per GPU model, 100 on its first date."""
+    t = Tables(spark, folder)
+    return holding.gpu_price_index(t.spot_prices, t.instance_types)
+
+
+def reserved_offer_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly cost of reserved offers with their upfront fee, and what they save against on demand."""
+    return offers.reserved_offer_savings(Tables(spark, folder).on_demand_prices)
+
+
+def gpu_buying_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest price per GPU-hour of each GPU model by region and way to rent it."""
+    t = Tables(spark, folder)
+    return offers.gpu_buying_options(t.instance_types, t.spot_prices, t.on_demand_prices)
+
+
+def cheaper_substitutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Cheapest other instance type that offers at least as much for less."""
+    t = Tables(spark, folder)
+    return offers.cheaper_substitutes(t.instance_types, t.on_demand_prices)
+
+
+def audit_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows that break the keys and links the syncs rely on."""
+    t = Tables(spark, folder)
+    return audit.audit_tables(t.price_files, t.price_rows, t.on_demand_prices, t.query_runs)

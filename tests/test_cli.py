@@ -15,6 +15,8 @@ def test_parameters_are_read_as_the_type_of_their_default():
     assert read_parameters(reports.spot_history_by_prefix, ["prefix=g5"]) == {"prefix": "g5"}
     given = read_parameters(reports.recent_price_changes, ["cutoff=2024-02-03", "ordered=true"])
     assert given == {"cutoff": dt.date(2024, 2, 3), "ordered": True}
+    assert read_parameters(reports.spot_history_request, ["zones=a1,b1", "end=2026-09-01T05:00"]) == {
+        "zones": ("a1", "b1"), "end": dt.datetime(2026, 9, 1, 5)}
     for wrong in ("colour=red", "ordered=yes", "cutoff=soon"):
         with pytest.raises(ValueError):
             read_parameters(reports.recent_price_changes, [wrong])

@@ -27,6 +27,7 @@ def test_no_cartesian_or_nested_loop_join(spark, name):
     ("price_moves_by_group", ["EqualTo(unit,Hrs)", "EqualTo(region_code,us-east-1)", "GreaterThan(price_per_unit"]),
     ("price_cuts", ["StringStartsWith(instance_type,g4)", "EqualTo(operating_system,RHEL)"]),
     ("spot_history_by_prefix", ["StringStartsWith(instance_type,p3)"]),
+    ("spot_history_request", ["In(availability_zone, [us-east-1a", "In(instance_type, [", "LessThanOrEqual(ts,2026-09-30T12:00)"]),
 ])
 def test_filters_reach_the_scan(spark, name, pushed):
     previous = spark.conf.get("spark.sql.maxMetadataStringLength")
