@@ -2,9 +2,9 @@
 
 A request for one hour of one region returns pages 0, 1, ... each holding an
 array of items. A page may have been landed more than once; of copies equal
-in (region, start_time, page_no) only the smallest page_id counts. Choosing
-that copy is an aggregation (``min_by``), so many copies of a page never meet
-in one sorted task. Item order within a request is (region fetch order,
+in (region, start_time, page_no) only the smallest page_id counts. Superseded
+copies are found by their keys and ids alone and then left out, so the items of
+a page are not moved to choose a copy. Item order within a request is (region fetch order,
 page_no, array position); "first item per key" is a ``min_by`` on that order.
 Ordering is only ever applied to page-level rows of one request (a handful of
 pages), never to items of a hot key.
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.exprs import iso_utc_timestamp, plain_decimal, region_rank
+from pricetide.functions.joins import broadcast_if_small
 from pricetide.operators.watchlist import expected_pairs
 
 PAGE_KEY = ["region", "start_time", "page_no"]
@@ -23,6 +24,8 @@ REQUEST_KEY = ["region", "start_time"]
 ITEM_KEY = ["instance_type", "product_description"]
 # Most pages a coverage-driven fetch reads per region and hour.
 MAX_PAGES = 10
+# Most ids of superseded copies that are sent to all tasks; beyond it, pages are shuffled by id.
+SUPERSEDED_IDS = 5_000_000
 
 TYPED_ITEM_COLUMNS = ["page_id", "item_pos", "region", "start_time", "page_no", "ts", "availability_zone",
                       "instance_type", "product_description", "price"]
@@ -30,9 +33,13 @@ TYPED_ITEM_COLUMNS = ["page_id", "item_pos", "region", "start_time", "page_no",
 
 def canonical_pages(spot_pages: DataFrame) -> DataFrame:
     """One copy per (region, start_time, page_no): the one with the smallest page_id."""
-    body = F.struct("page_id", "fetched_at", "next_token", "spot_price_history")
-    return (spot_pages.groupBy(*PAGE_KEY).agg(F.min_by(body, "page_id").alias("p"))
-            .select(*PAGE_KEY, "p.page_id", "p.fetched_at", "p.next_token", "p.spot_price_history"))
+    keys = spot_pages.select("page_id", *PAGE_KEY)
+    repeated = (keys.groupBy(*(F.col(key).alias(f"same_{key}") for key in PAGE_KEY))
+                .agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies")).filter("copies > 1"))
+    same = [F.col(key).eqNullSafe(F.col(f"same_{key}")) for key in PAGE_KEY]
+    superseded = keys.join(repeated, [*same, F.col("page_id") > F.col("first_id")], "left_semi").select("page_id")
+    return (spot_pages.join(broadcast_if_small(superseded, SUPERSEDED_IDS), "page_id", "left_anti")
+            .select(*PAGE_KEY, "page_id", "fetched_at", "next_token", "spot_price_history"))
 
 
 def page_items(pages: DataFrame) -> DataFrame:
@@ -164,19 +171,20 @@ from pg window w as (partition by region, start_time order by page_no rows betwe
 """
 
 
-def read_pages(spot_pages: DataFrame, watchlists: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Pages a coverage-driven fetch reads, with ``covered`` = all expected pairs seen by then.
+def read_pages(pages: DataFrame, watchlists: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Keys and ids of the pages a coverage-driven fetch reads, with ``covered`` = all expected pairs seen by then.
 
     Per (region, start_time) pages are walked by page_no, at most
     ``max_pages``; the walk stops (inclusive) at the first page after which
-    every expected pair was seen, or whose next_token is null.
+    every expected pair was seen, or whose next_token is null. ``pages`` has one copy of each page.
+    Only keys are ordered; the items themselves stay where they are.
     """
     pairs = expected_pairs(watchlists)
     n_expected = pairs.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    pages = canonical_pages(spot_pages)
     order = Window.partitionBy(*REQUEST_KEY).orderBy("page_no")
-    walk = pages.withColumn("__step", F.row_number().over(order)).filter(F.col("__step") <= max_pages)
-    seen = (page_items(walk.drop("__step")).join(pairs, ITEM_KEY, "left_semi")
+    walk = (pages.select(*PAGE_KEY, "page_id", "next_token").withColumn("__step", F.row_number().over(order))
+            .filter(F.col("__step") <= max_pages))
+    seen = (page_items(pages).join(pairs, ITEM_KEY, "left_semi")
             .groupBy(*REQUEST_KEY, *ITEM_KEY).agg(F.min("page_no").alias("page_no"))
             .groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("__new")))
     running = Window.partitionBy(*REQUEST_KEY).orderBy("__step").rowsBetween(Window.unboundedPreceding, 0)
@@ -186,12 +194,12 @@ def read_pages(spot_pages: DataFrame, watchlists: DataFrame, max_pages: int = MA
                 .withColumn("__stop", F.col("covered") | F.col("next_token").isNull())
                 .withColumn("__stopped_before",
                             F.coalesce(F.max(F.col("__stop").cast("int")).over(before), F.lit(0)) == 1))
-    return progress.filter(~F.col("__stopped_before")).drop("__step", "__new", "__stop", "__stopped_before")
+    return progress.filter(~F.col("__stopped_before")).select(*PAGE_KEY, "page_id", "covered")
 
 
 def pages_until_covered(spot_pages: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Region, hour and page_no of every page a coverage-driven fetch reads, with its coverage flag."""
-    return read_pages(spot_pages, watchlists).select(*PAGE_KEY, "covered")
+    return read_pages(canonical_pages(spot_pages), watchlists).select(*PAGE_KEY, "covered")
 
 
 _SQL_EXPECTED = """
@@ -232,8 +240,9 @@ select region, start_time, page_no, covered from readp
 
 def sample_by_coverage(spot_pages: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Coverage-driven sample per hour: first readable price per type and product across regions."""
-    items = page_items(read_pages(spot_pages, watchlists))
-    chosen = first_items(items).withColumnRenamed("price", "price_text")
+    pages = canonical_pages(spot_pages)
+    read = broadcast_if_small(read_pages(pages, watchlists).select("page_id"), SUPERSEDED_IDS)
+    chosen = first_items(page_items(pages.join(read, "page_id", "left_semi"))).withColumnRenamed("price", "price_text")
     typed = (chosen.withColumn("ts", iso_utc_timestamp("observed_at"))
              .withColumn("price", plain_decimal("price_text", 19, 5)))
     return (typed.filter(F.col("ts").isNotNull() & F.col("price").isNotNull())

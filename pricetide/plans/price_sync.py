@@ -21,7 +21,7 @@ from pricetide.functions.joins import broadcast_if_small
 from pricetide.operators.ledger import unparsed_files
 from pricetide.operators.pricelist import file_layouts, tokenize_lines, urls_to_fetch, whole_file_verdicts
 from pricetide.session import checkpoint_dir
-from pricetide.sources.landed import number_lines, read_lines
+from pricetide.sources.landed import number_lines, read_files
 from pricetide.sources.store import TableStore, with_new_ids
 
 PREAMBLE_LINES = 5
@@ -33,16 +33,6 @@ def landed_urls(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.parquet(f"{landing}/_urls").select("file_path", "url")
 
 
-def landed_lines(spark: SparkSession, landing: str, staging: str) -> DataFrame:
-    """Numbered lines of every landed file (``file_path``, ``line_no``, ``line``).
-
-    The raw lines are written to ``staging`` first so that numbering reads a
-    stable copy.
-    """
-    read_lines(spark, landing).write.mode("errorifexists").parquet(staging)
-    return number_lines(spark.read.parquet(staging))
-
-
 def new_landed_files(spark: SparkSession, landing: str, price_files: DataFrame, staging: str,
                      only_urls: DataFrame | None = None) -> DataFrame:
     """Data lines of landed files whose url is not recorded yet: url, header, line_no, line.
@@ -55,11 +45,18 @@ def new_landed_files(spark: SparkSession, landing: str, price_files: DataFrame,
 
 def new_file_lines(spark: SparkSession, landing: str, price_files: DataFrame, staging: str,
                    only_urls: DataFrame | None = None) -> DataFrame:
-    """Like ``new_landed_files``, with the header itself as line 0, so that a file without data has a row too."""
+    """Like ``new_landed_files``, with the header itself as line 0, so that a file without data has a row too.
+
+    New files are chosen by their urls before any text is read. Their paths pass through here like those of any files
+    that Spark reads. The raw lines are written to ``staging`` first, so that numbering reads a stable copy.
+    """
     urls = landed_urls(spark, landing).join(price_files.select("url").distinct(), "url", "left_anti")
     if only_urls is not None:
         urls = urls.join(only_urls.select("url").distinct(), "url", "left_semi")
-    lines = landed_lines(spark, landing, staging).join(broadcast_if_small(urls), "file_path", "inner")
+    files = urls.collect()
+    read_files(spark, [file.file_path for file in files]).write.mode("errorifexists").parquet(staging)
+    urls = spark.createDataFrame(files, urls.schema)
+    lines = number_lines(spark.read.parquet(staging)).join(broadcast_if_small(urls), "file_path", "inner")
     headers = lines.filter(F.col("line_no") == HEADER_LINE).select("file_path", F.col("line").alias("header"))
     data = lines.filter(F.col("line_no") >= HEADER_LINE)
     return (data.join(headers, "file_path", "inner")

@@ -121,7 +121,14 @@ def test_landed_file_ingest_numbers_lines_and_skips_known_urls(spark, store, scr
     lines = store.read("price_rows").filter(F.col("file_id") == new_file.id).orderBy("id").collect()
     assert [r.line for r in lines] == ['"X","Hrs"', "", '"Y","Hrs"']
     assert min(r.id for r in lines) > 100
+    # Files that are stored already are not opened again: without them, a later file is stored all the same.
+    for rel in content:
+        os.remove(os.path.join(landing, rel))
     assert price_sync.ingest_landed_files(spark, store, landing) == (0, 0)
+    with open(os.path.join(landing, "later file.csv"), "w") as f:
+        f.write("\n".join(["p"] * 5 + ['"SKU"', '"L"']))
+    spark.createDataFrame([(f"file:{landing}/later%20file.csv", "https://x/later")], urls.schema).write.mode("append").parquet(f"{landing}/_urls")
+    assert price_sync.ingest_landed_files(spark, store, landing) == (1, 1)
 
 
 def test_second_sync_on_clean_table_appends_only_new_observations(spark, store):

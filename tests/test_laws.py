@@ -57,6 +57,17 @@ def test_not_in_is_null_aware(spark):
     assert ledger.hours_to_fetch(spark, runs.filter("id = 1")).count() == 91 * 24 - 1
 
 
+@pytest.mark.parametrize("parsed,left", [([], [1, 2, None]), ([1], [2]), ([1, 1, 2], []), ([1, None], []), ([None], [])])
+def test_unparsed_files_count_nulls_as_sql_does(spark, parsed, left):
+    files = spark.createDataFrame([(1,), (2,), (None,)], "id long")
+    rows = spark.createDataFrame([(file_id,) for file_id in parsed], "file_id long")
+    assert sorted((r.id for r in ledger.unparsed_files(spark, files, rows).collect()), key=str) == left
+    files.createOrReplaceTempView("files_with_nulls")
+    rows.createOrReplaceTempView("parsed_with_nulls")
+    stated = spark.sql("select id from files_with_nulls where id not in (select file_id from parsed_with_nulls)")
+    assert sorted((r.id for r in stated.collect()), key=str) == left
+
+
 def test_hour_grid_covers_window_including_future_hours(spark):
     grid = ledger.hour_grid(spark, dt.date(2026, 9, 30)).agg(F.min("start_time"), F.max("start_time"), F.count("*"))
     lo, hi, n = grid.first()

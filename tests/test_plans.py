@@ -1,6 +1,7 @@
 """Physical plans keep their scale properties: no pair-producing joins, filters pushed to the scan."""
 
 import inspect
+import re
 
 import pytest
 
@@ -44,3 +45,20 @@ def test_wide_parse_is_code_generated(spark):
     df = reports.parse_price_rows(spark, data_dir("sf0.01"))
     df.collect()
     assert "*(" in _plan(df)
+
+
+@pytest.mark.parametrize("name", ["ingest_spot_pages", "first_price_per_key", "running_distinct_keys", "pages_until_covered", "sample_spot_by_coverage"])
+def test_page_contents_are_not_shuffled(spark, name):
+    plan = REPORTS[name](spark, data_dir("sf0.01"))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    exchanged = re.findall(r"\) Exchange.*\nInput.*", plan)
+    assert exchanged and not any("spot_price_history" in columns for columns in exchanged)
+
+
+def test_parsed_files_are_excluded_without_a_broadcast(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Broadcast" not in _plan(reports.unparsed_files(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
