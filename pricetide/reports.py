@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators import audit, changes, discount, holding, ledger, offers, pricelist, spot, spot_pages, watchlist
+from pricetide.operators import audit, changes, discount, forecast, holding, ledger, offers, pricelist, spot, spot_pages, watchlist
 from pricetide.plans import spot_sync
 from pricetide.sources.tables import Tables
 
@@ -353,6 +353,11 @@ def gpu_spot_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return holding.gpu_price_index(t.spot_prices, t.instance_types)
 
 
+def spot_price_forecast(spark: SparkSession, folder: str, start: dt.date = forecast.DEFAULT_START) -> DataFrame:
+    """Expected spot price of every series for two weeks from a date on."""
+    return forecast.forecast_prices(Tables(spark, folder).spot_prices, start)
+
+
 def reserved_offer_savings(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly cost of reserved offers with their upfront fee, and what they save against on demand."""
     return offers.reserved_offer_savings(Tables(spark, folder).on_demand_prices)
