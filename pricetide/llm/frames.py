@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # White space beyond ASCII, at which str.split() cuts too.
 _RARE_SPACE = regex.compile(r"(?V1)[\x1c-\x1f\x85\p{Z}--\x20]")
@@ -42,6 +43,23 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Bits of the filter of ``roughly_in``; it has at most a 64th as many rows.
+FILTER_BITS = 2 ** 25
+
+
+def roughly_in(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``df`` without most rows whose ``column`` is not among ``keys``, a frame with a column of that name.
+
+    Keys are marked in a bitmap of fixed size, which all tasks get. No key is lost; rows
+    that share a bit with one stay. It spares an exchange of wide rows that a join would drop.
+    """
+    bit = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    marks = (keys.select((bit / 64).cast("int").alias("_word"), (bit % 64).cast("int").alias("_bit")).groupBy("_word")
+             .agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
+    place = df.select("*", (bit / 64).cast("int").alias("_word"), (bit % 64).cast("int").alias("_bit"))
+    return (place.join(F.broadcast(marks), "_word").filter("shiftrightunsigned(_bits, _bit) % 2 != 0").select(*df.columns))
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, which bounds what a Python worker holds at once."""
     for batch in batches:

@@ -5,16 +5,15 @@ labelled with how often it occurred before. Every sketch takes the few
 smallest of them under a random order and keeps them in text order, so two
 documents share a sketch only if they share these runs in the same order.
 Documents with a common sketch are candidates. Two documents are near copies
-if their sets of runs have a Jaccard similarity of 0.8 or more and an alignment
-within a band finds at most a fifth of the words changed.
+if an alignment within a band finds at most a fifth of the words changed.
 
 Equal texts count as one. In each bucket of a sketch, all members are first
 compared with a single one, another for each bucket, which settles large
 groups of copies at linear cost: each document begins with its largest bucket,
 and its other pairs are compared only if they could still join groups. Only buckets that still hold members of
 different groups are then compared in full, in blocks of bounded size, and
-only the links that join groups leave a task. Pairs whose one-bit minima differ
-too often for the similarity asked for are left out before their texts are compared.
+only the links that join groups leave a task. Pairs whose one-bit minima show that they have too few
+runs in common are left out before their words are compared.
 """
 
 from __future__ import annotations
@@ -31,15 +30,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.components import connected_components
-from pricetide.llm.frames import checkpointed, slices, texts_of
+from pricetide.llm.frames import checkpointed, roughly_in, slices, texts_of
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
-#: Sketches per document, and runs in each; at the least similarity, 1 pair in 100,000 shares none.
-SKETCHES, SKETCH_RUNS = 16, 3
+#: Runs that near copies have in common at least, as a share of those of both; changing every tenth word leaves about this.
+SHARED_RUNS = 0.4
+#: Sketches per document, and runs in each; of pairs with the least share of common runs, 97 in 100 have a common sketch.
+SKETCHES, SKETCH_RUNS = 20, 2
 #: Words of 64 one-bit minima that estimate the similarity of two documents.
 MINIMA_WORDS = 8
-#: Standard deviations by which minima may differ more often than at the least similarity.
+#: Standard deviations by which minima may differ more often than with the least share of common runs.
 MARGIN = 3.3
 #: Documents of a bucket that are compared in one block or with one copy of a text, on average.
 BLOCK_ROWS = 1000
@@ -128,20 +129,20 @@ def one_bit_minima(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def most_different(size: int, similarity: float) -> int:
-    """Bits in which documents of ``size`` runs may differ if they are as similar as asked for."""
+def most_different(size: int) -> int:
+    """Bits in which documents of ``size`` runs may differ if they have enough of them in common."""
     used = 64 * MINIMA_WORDS * (1 - np.exp(-1.25 * size / 64))
-    share = (1 - similarity) / 2
+    share = (1 - SHARED_RUNS) / 2
     return int(np.ceil(used * share + MARGIN * np.sqrt(used * share * (1 - share)))) + 1
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sizes, limits, minima, sketches = [], [], [], []
         for text in texts_of(batch.column("text")):
             hashes = run_hashes(text.split())
             sizes.append(len(hashes))
-            limits.append(most_different(len(hashes), similarity))
+            limits.append(most_different(len(hashes)))
             minima.append(one_bit_minima(hashes).view(np.int64) if len(hashes) else np.zeros(MINIMA_WORDS, np.int64))
             sketches.append(order_sketches(hashes).view(np.int64) if len(hashes) else [])
         yield pa.RecordBatch.from_arrays(
@@ -177,49 +178,50 @@ def changed_words(a: list[str], b: list[str], limit: int) -> int | None:
     return None
 
 
-def distinct_runs(text: str) -> np.ndarray:
-    return np.unique(run_hashes(text.split()))
+def word_codes(text: str) -> np.ndarray:
+    """The words of a text as numbers of 32 bits, which are shorter to send and faster to compare."""
+    return np.frombuffer(b"".join(map(word_hashes().__getitem__, text.split())), "<u4")[1::2]
 
 
-def share_runs(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
-    """Whether two sets of runs have at least this Jaccard similarity."""
-    if min(len(a), len(b)) < similarity * max(len(a), len(b), 1):
+def near_copies(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
+    """Whether few enough words have to change to turn one text into the other; texts are given as word codes."""
+    longest = max(len(a), len(b))
+    limit = int((1 - similarity) * longest + 1e-9)
+    if longest - min(len(a), len(b)) > limit:
         return False
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared >= similarity * (len(a) + len(b) - shared)
-
-
-def keep_order(a: str, b: str, similarity: float) -> bool:
-    """Whether few enough words have to change to turn one text into the other."""
-    words_a, words_b = a.split(), b.split()
-    limit = int((1 - similarity) * max(len(words_a), len(words_b)) + 1e-9)
-    return changed_words(words_a, words_b, limit) is not None
+    # In any order, at least the words that only one of them has must change.
+    _, codes = np.unique(np.concatenate([a, b]), return_inverse=True)
+    counts = [np.bincount(part, minlength=codes.max(initial=0) + 1) for part in (codes[:len(a)], codes[len(a):])]
+    if longest - np.minimum(*counts).sum() > limit:
+        return False
+    return changed_words(a.tolist(), b.tolist(), limit) is not None
 
 
-def near_copies(a: str, b: str, similarity: float = SIMILARITY) -> bool:
-    """Whether two texts share enough runs of words, in the same order."""
-    return share_runs(distinct_runs(a), distinct_runs(b), similarity) and keep_order(a, b, similarity)
+def _encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words = [word_codes(text).tobytes() for text in texts_of(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(words, pa.binary())], names=["node", "words"])
 
 
-def _deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        packed = [zlib.compress(text.encode(), 1) for text in texts_of(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(packed, pa.binary())], names=["node", "packed"])
+def _words_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Words of the given nodes, once each; texts of other nodes hardly leave the tasks that read them."""
+    return (roughly_in(texts.select("node", "text"), "node", nodes).mapInArrow(_encode_words, "node long, words binary")
+            .dropDuplicates(["node"]).join(nodes, "node", "left_semi"))
 
 
-def _inflate(packed: bytes) -> str:
-    return zlib.decompress(packed).decode()
+def _codes(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, "<u4")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 200):
-        pairs = zip(batch.column("packed_a").to_pylist(), batch.column("packed_b").to_pylist())
-        near = pa.array([near_copies(_inflate(a), _inflate(b), similarity) for a, b in pairs], pa.bool_())
+        pairs = zip(batch.column("words_a").to_pylist(), batch.column("words_b").to_pylist())
+        near = pa.array([near_copies(_codes(a), _codes(b), similarity) for a, b in pairs], pa.bool_())
         yield batch.select(["a", "b"]).filter(near)
 
 
 def _alike(similarity: float) -> Column:
-    """Whether sizes and one-bit minima of ``a`` and ``b`` allow the similarity."""
+    """Whether sizes and one-bit minima of ``a`` and ``b`` allow them to be near copies."""
     different = " + ".join(f"bit_count(a_{name} ^ b_{name})" for name in _BITS)
     return F.expr(f"least(a_size, b_size) >= {similarity} * greatest(a_size, b_size) * 0.9 and {different} <= greatest(a_most, b_most)")
 
@@ -230,11 +232,11 @@ def _near(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     ``b`` may stand in about ``members`` pairs; the text of a frequent one is given to several tasks.
     """
     needed = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    used = texts.join(needed, "node", "left_semi").dropDuplicates(["node"])
-    side = lambda name: used.select(F.col("node").alias(name), F.col("packed").alias(f"packed_{name}"))
+    used = _words_of(texts, needed)
+    side = lambda name: used.select(F.col("node").alias(name), F.col("words").alias(f"words_{name}"))
     salted = pairs.withColumn("salt", F.expr(f"pmod(xxhash64(a), ceil(members / {BLOCK_ROWS}))"))
     spread = salted.select("b", "salt").distinct().join(side("b"), "b")
-    return (salted.join(side("a"), "a").join(spread, ["b", "salt"]).select("a", "b", "packed_a", "packed_b")
+    return (salted.join(side("a"), "a").join(spread, ["b", "salt"]).select("a", "b", "words_a", "words_b")
             .mapInArrow(lambda batches: _verify(batches, similarity), "a long, b long"))
 
 
@@ -256,8 +258,7 @@ def _groups_in_cell(rows: list[dict], similarity: float) -> Iterator[tuple[int,
     sketches = np.array([r["sketches"] for r in rows])
     _, group = np.unique([r["component"] for r in rows], return_inverse=True)
     earlier = np.arange(sketches.shape[1]) < sketch[0]
-    text_of = lambda i: _inflate(rows[i]["packed"])
-    runs_of = functools.cache(lambda i: distinct_runs(text_of(i)))
+    words_of = lambda i: _codes(rows[i]["words"])
     for i in range(len(rows) - 1):
         rest = slice(i + 1, None)
         fits = ((group[rest] != group[i]) & (np.minimum(sizes[rest], sizes[i]) >= 0.9 * similarity * np.maximum(sizes[rest], sizes[i]))
@@ -267,8 +268,7 @@ def _groups_in_cell(rows: list[dict], similarity: float) -> Iterator[tuple[int,
         # Documents that share an earlier sketch are compared there.
         at = at[~((sketches[at] == sketches[i]) & earlier).any(axis=1)]
         for j in at.tolist():
-            if (group[i] != group[j] and share_runs(runs_of(i), runs_of(j), similarity)
-                    and keep_order(text_of(i), text_of(j), similarity)):
+            if group[i] != group[j] and near_copies(words_of(i), words_of(j), similarity):
                 group[group == group[j]] = group[i]
                 yield rows[i]["node"], rows[j]["node"]
 
@@ -283,7 +283,7 @@ def _compare_cells(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
 
 def _join_groups(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) between near copies of different groups among the ``members`` of buckets."""
-    used = texts.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    used = _words_of(texts, members.select("node").distinct())
     cells = (members.withColumn("blocks", F.expr(f"cast(ceil(members / {BLOCK_ROWS}) as int)"))
              .withColumn("side", F.expr("cast(pmod(xxhash64(node, 1), blocks) as int)"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
@@ -302,12 +302,10 @@ def group_near_copies(df: DataFrame, id_column: str, text_column: str, similarit
     """
     texts = df.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     texts = texts.withColumn("node", F.xxhash64("text"))
-    # Texts travel compressed, since a document goes to each of its mixed buckets.
-    packed = texts.select("node", "text").mapInArrow(_deflate, "node long, packed binary")
     kind = dict(texts.dtypes)["id"]
     traits = ", ".join(["size int", "most int", *(f"{name} long" for name in _BITS)])
     nodes = checkpointed(
-        texts.mapInArrow(lambda batches: _sketch(batches, similarity), f"id {kind}, node long, {traits}, sketches array<long>")
+        texts.mapInArrow(_sketch, f"id {kind}, node long, {traits}, sketches array<long>")
         .groupBy("node").agg(F.min("id").alias("first_id"), *(F.first(name).alias(name) for name in [*_TRAITS, "sketches"])))
     members = nodes.select("node", F.posexplode("sketches").alias("sketch", "value"))
     bucket = ["sketch", "value"]
@@ -320,15 +318,15 @@ def group_near_copies(df: DataFrame, id_column: str, text_column: str, similarit
                .select(F.col("pair.node").alias("a"), F.col("pair.head").alias("b"), "pair.members"))
     pairs = checkpointed(starred.join(side("a"), "a").join(side("b"), "b").filter(_alike(similarity)).select("a", "b", "members"))
     largest = pairs.groupBy("a").agg(F.max(F.struct("members", "b")).alias("pair")).select("a", "pair.b", "pair.members")
-    groups = connected_components(checkpointed(_near(largest, packed, similarity)))
+    groups = connected_components(checkpointed(_near(largest, texts, similarity)))
     open_pairs = _between_groups(pairs.join(largest, ["a", "b"], "left_anti"), groups)
-    groups = connected_components(_as_links(groups).unionByName(checkpointed(_near(open_pairs, packed, similarity))))
+    groups = connected_components(_as_links(groups).unionByName(checkpointed(_near(open_pairs, texts, similarity))))
 
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (placed.groupBy(*bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
              .filter("low != high").drop("low", "high"))
     apart = placed.join(mixed, bucket)
-    more = checkpointed(_join_groups(apart, nodes, packed, similarity))
+    more = checkpointed(_join_groups(apart, nodes, texts, similarity))
 
     groups = connected_components(_as_links(groups).unionByName(more))
     result = (nodes.select("node", "first_id").join(groups, "node", "left")
