@@ -13,6 +13,7 @@ encodings are the same, and the joined list equals that of the whole text.
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
@@ -32,7 +33,7 @@ PIECE_CHARS = 100_000
 #: Characters on each side of a cut in the first window of a join.
 FIRST_WINDOW = 64
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 400_000
 
 # Words of this range are unchanged by Unicode normalisation, so their parts can be looked up one by one.
 _WESTERN = regex.compile(r"[!-;=-~À-ÖØ-öø-ÿ]+")
@@ -108,11 +109,32 @@ def _list_array(values: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(values), "<i4")))
 
 
-def _encode_short(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+@functools.lru_cache(maxsize=2)
+def _token_texts(path: str) -> list[str]:
+    """The text of every token by its id."""
+    tokenizer = load_tokenizer(path)
+    return [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
+
+
+def _id_columns(encoded: list[bytes], path: str) -> dict[str, pa.Array]:
+    return {"ids": _list_array(encoded)}
+
+
+def _digest_columns(encoded: list[bytes], path: str) -> dict[str, pa.Array]:
+    """Number of tokens and digests of the ids and of the decoded text; neither leaves the task."""
+    texts, digests = _token_texts(path), []
+    for value in encoded:
+        ids = np.frombuffer(value, "<u4").tolist()
+        digests.append((len(ids), *(hashlib.sha256(" ".join(map(write, ids)).encode()).hexdigest() for write in (str, texts.__getitem__))))
+    counts, *hashes = zip(*digests) if digests else ([], [], [])
+    return {"n_tokens": pa.array(counts, pa.int64()), "ids_sha256": pa.array(hashes[0], pa.string()), "decoded_sha256": pa.array(hashes[1], pa.string())}
+
+
+def _encode_short(batches: Iterator[pa.RecordBatch], path: str, columns: Callable) -> Iterator[pa.RecordBatch]:
     encode = word_encoder(path)
-    for batch in slices(batches):
-        ids = _list_array([encode(text) for text in texts_of(batch.column("text"))])
-        yield pa.RecordBatch.from_arrays([batch.column("id"), ids], names=["id", "ids"])
+    for batch in slices(batches, 200):
+        found = columns([encode(text) for text in texts_of(batch.column("text"))], path)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), *found.values()], names=["id", *found])
 
 
 class Encoded:
@@ -190,12 +212,12 @@ def _encode_pieces(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.
             names=["row", "id", "piece", "text", "ids", "starts", "ends"])
 
 
-def _join_pieces(group: pa.Table, path: str) -> pa.Table:
+def _join_pieces(group: pa.Table, path: str, columns: Callable) -> pa.Table:
     group = group.sort_by("piece")
     pieces = [Encoded(r["text"], *(np.array(r[part], np.int64) for part in ("ids", "starts", "ends")))
               for r in group.to_pylist()]
     ids = join_tree(pieces, load_tokenizer(path)).ids
-    return pa.table({"id": group.column("id").slice(0, 1), "ids": pa.array([ids], pa.list_(pa.int32()))})
+    return pa.table({"id": group.column("id").slice(0, 1), **columns([ids.astype("<u4").tobytes()], path)})
 
 
 def encode_texts(df: DataFrame, id_column: str, text_column: str, path: str | None = None,
@@ -205,11 +227,24 @@ def encode_texts(df: DataFrame, id_column: str, text_column: str, path: str | No
     Null and empty texts have no tokens. Rows with equal or null ids stay rows
     of their own, and other columns play no part.
     """
+    return _encode(df, id_column, text_column, path, piece_chars, _id_columns, "ids array<int>")
+
+
+def digest_texts(df: DataFrame, id_column: str, text_column: str, path: str | None = None, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """Columns ``id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of every text, encoded as by ``encode_texts``.
+
+    The first digest is that of the ids in decimal, separated by spaces, the second that of the text decoded from them.
+    """
+    return _encode(df, id_column, text_column, path, piece_chars, _digest_columns, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def _encode(df: DataFrame, id_column: str, text_column: str, path: str | None, piece_chars: int, columns: Callable, schema: str) -> DataFrame:
+    """Encode every text and turn its ids to ``columns`` in the same task."""
     path = vocabulary_path(path)
     texts = df.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     kind = dict(texts.dtypes)["id"]
     long = F.length("text") > piece_chars
-    short = texts.filter(~long).mapInArrow(lambda batches: _encode_short(batches, path), f"id {kind}, ids array<int>")
+    short = texts.filter(~long).mapInArrow(lambda batches: _encode_short(batches, path, columns), f"id {kind}, {schema}")
     pieces = (texts.filter(long).withColumn("row", F.monotonically_increasing_id())
               .select("row", "id", "text", F.explode(F.expr(
                   f"sequence(0, cast((length(text) - 1) div {piece_chars} as int))")).alias("piece"))
@@ -218,13 +253,12 @@ def encode_texts(df: DataFrame, id_column: str, text_column: str, path: str | No
               .mapInArrow(lambda batches: _encode_pieces(batches, path),
                           f"row long, id {kind}, piece int, text string, "
                           "ids array<long>, starts array<long>, ends array<long>"))
-    joined = pieces.groupBy("row").applyInArrow(lambda group: _join_pieces(group, path), f"id {kind}, ids array<int>")
+    joined = pieces.groupBy("row").applyInArrow(lambda group: _join_pieces(group, path, columns), f"id {kind}, {schema}")
     return short.unionByName(joined)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    tokenizer = load_tokenizer(path)
-    tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
+    tokens = _token_texts(path)
     for batch in slices(batches):
         texts = []
         for ids in _lists(batch.column("ids")):

@@ -21,11 +21,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, with digests of its token ids and of the text decoded from them."""
-    encoded = bpe.encode_texts(read_table(spark, folder, "documents"), "doc_id", "text")
-    return bpe.decode_ids(encoded).select(
-        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.digest_texts(read_table(spark, folder, "documents"), "doc_id", "text").withColumnRenamed("id", "doc_id")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

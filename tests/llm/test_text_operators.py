@@ -1,5 +1,6 @@
 """Text operators against brute force on small rows, odd ones included. All texts and credentials are made up for the tests."""
 
+import hashlib
 import random
 import textwrap
 from collections import Counter
@@ -34,6 +35,17 @@ def test_encoding_equals_the_whole_text_also_in_pieces(odd):
         assert all(r.decoded == tokenizer.decode(r.ids, skip_special_tokens=False) for r in got)
 
 
+def test_digests_are_those_of_the_ids_and_the_decoded_text(odd):
+    tokenizer = bpe.load_tokenizer(bpe.vocabulary_path())
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = Counter()
+    for text in ODD_TEXTS:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        expected[len(ids), digest(" ".join(map(str, ids))), digest(tokenizer.decode(ids, skip_special_tokens=False))] += 1
+    for piece_chars in (150, 100_000):
+        assert Counter(tuple(r)[1:] for r in bpe.digest_texts(odd, "doc_id", "text", piece_chars=piece_chars).collect()) == expected
+
+
 def test_main_text_is_the_article():
     page = ("<html><head><title>t</title></head><body><nav><ul><li><a>menu one</a></li></ul></nav><div class='ad'>buy this</div>"
             "<article><h1>Head</h1><p>First &amp; <b>second</b><br>line</p><script>x('</p>')</script><p>Last</p></article>"
