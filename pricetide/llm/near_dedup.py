@@ -92,40 +92,51 @@ def label_repeats(hashes: np.ndarray) -> np.ndarray:
 
 
 @functools.cache
-def _orders(sketches: int) -> np.ndarray:
-    return np.random.default_rng(SEED).integers(1, 2**63, sketches, np.uint64) | np.uint64(1)
-
-
-def order_sketches(hashes: np.ndarray, sketches: int = SKETCHES, runs: int = SKETCH_RUNS) -> np.ndarray:
-    """One value per sketch: the smallest ``runs`` labelled runs under its order, as they follow in the text."""
-    runs = min(runs, len(hashes))
-    labelled, orders = label_repeats(hashes), _orders(sketches)
-    out = np.zeros(sketches, np.uint64)
-    step = max(1, 1_000_000 // len(hashes))
-    for first in range(0, sketches, step):
-        ranks = labelled * orders[first:first + step, None]
-        ranks ^= ranks >> np.uint64(32)
-        ranks *= _MIX
-        least = np.sort(np.argpartition(ranks, runs - 1, axis=1)[:, :runs], axis=1)
-        for column in least.T:
-            part = out[first:first + step]
-            out[first:first + step] = (part ^ part >> np.uint64(31)) * _MIX + labelled[column]
+def _orders(count: int) -> np.ndarray:
+    return np.random.default_rng(SEED).integers(1, 2**63, count, np.uint64) | np.uint64(1)
+
+
+def _ranks(values: np.ndarray, order: np.uint64) -> np.ndarray:
+    ranks = values * order
+    ranks ^= ranks >> np.uint64(32)
+    return ranks * _MIX
+
+
+def order_sketches(labelled: np.ndarray, starts: np.ndarray, sketches: int = SKETCHES, runs: int = SKETCH_RUNS) -> np.ndarray:
+    """One row per document and value per sketch: the smallest ``runs`` labelled runs under its order, as they follow in the text.
+
+    ``labelled`` has the runs of all documents in a row, and ``starts`` where each begins; none is empty.
+    """
+    sizes = np.diff(np.r_[starts, len(labelled)])
+    out = np.zeros((len(starts), sketches), np.uint64)
+    taken = np.iinfo(np.uint64).max
+    for sketch, order in enumerate(_orders(sketches)):
+        ranks, places = _ranks(labelled, order), []
+        for _ in range(runs):
+            least = np.flatnonzero(ranks == np.repeat(np.minimum.reduceat(ranks, starts), sizes))
+            if len(least) > len(starts):
+                least = least[np.unique(np.searchsorted(starts, least, "right"), return_index=True)[1]]
+            places.append(least)
+            ranks[least] = taken
+        for nth, place in enumerate(np.sort(places, axis=0)):
+            mixed = (out[:, sketch] ^ out[:, sketch] >> np.uint64(31)) * _MIX + labelled[place]
+            out[:, sketch] = np.where(nth < sizes, mixed, out[:, sketch])
     return out
 
 
-def one_bit_minima(hashes: np.ndarray) -> np.ndarray:
-    """Bits of the smallest runs in 64 bins, under ``MINIMA_WORDS`` orders; an empty bin gives 0."""
-    ranked = np.sort(hashes * _MIX)
-    bins = ranked >> np.uint64(58)
+def one_bit_minima(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each document, bits of its smallest runs in 64 bins, under ``MINIMA_WORDS`` orders; an empty bin gives 0."""
+    bins = (hashes * _MIX >> np.uint64(58)).astype(np.int64)
+    bins += np.repeat(np.arange(len(starts)) * 64, np.diff(np.r_[starts, len(hashes)]))
+    order = np.argsort(bins, kind="stable")
+    hashes, bins = hashes[order], bins[order]
     first = np.flatnonzero(np.r_[True, bins[1:] != bins[:-1]])
-    out = np.zeros(MINIMA_WORDS, np.uint64)
-    step = max(1, 1_000_000 // len(hashes))
-    for at in range(0, MINIMA_WORDS, step):
-        ranks = ranked * _orders(SKETCHES + MINIMA_WORDS)[SKETCHES + at:SKETCHES + at + step, None]
-        ranks ^= ranks >> np.uint64(32)
-        ranks *= _MIX
-        least = np.minimum.reduceat(ranks, first, axis=1) >> np.uint64(5) & np.uint64(1)
-        out[at:at + step] = np.bitwise_or.reduce(least << bins[first], axis=1)
+    bins = bins[first]
+    documents = np.flatnonzero(np.r_[True, bins[1:] >> 6 != bins[:-1] >> 6])
+    out = np.zeros((len(starts), MINIMA_WORDS), np.uint64)
+    for word, multiplier in enumerate(_orders(SKETCHES + MINIMA_WORDS)[SKETCHES:]):
+        least = np.minimum.reduceat(_ranks(hashes, multiplier), first) >> np.uint64(5) & np.uint64(1)
+        out[:, word] = np.bitwise_or.reduceat(least << (bins & 63).astype(np.uint64), documents)
     return out
 
 
@@ -137,17 +148,20 @@ def most_different(size: int) -> int:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        sizes, limits, minima, sketches = [], [], [], []
-        for text in texts_of(batch.column("text")):
-            hashes = run_hashes(text.split())
-            sizes.append(len(hashes))
-            limits.append(most_different(len(hashes)))
-            minima.append(one_bit_minima(hashes).view(np.int64) if len(hashes) else np.zeros(MINIMA_WORDS, np.int64))
-            sketches.append(order_sketches(hashes).view(np.int64) if len(hashes) else [])
+    for batch in slices(batches, 200):
+        hashes = [run_hashes(text.split()) for text in texts_of(batch.column("text"))]
+        sizes = np.array([len(h) for h in hashes])
+        full = np.flatnonzero(sizes)
+        minima, sketches = np.zeros((len(hashes), MINIMA_WORDS), np.int64), [[] for _ in hashes]
+        if len(full):
+            starts = np.r_[0, np.cumsum(sizes[full])[:-1]]
+            minima[full] = one_bit_minima(np.concatenate(hashes), starts).view(np.int64)
+            labelled = np.concatenate([label_repeats(hashes[i]) for i in full])
+            for i, values in zip(full, order_sketches(labelled, starts).view(np.int64)):
+                sketches[i] = values
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("node"), pa.array(sizes, pa.int32()), pa.array(limits, pa.int32()),
-             *(pa.array(bits) for bits in np.array(minima).T.copy()), pa.array(sketches, pa.list_(pa.int64()))],
+            [batch.column("id"), batch.column("node"), pa.array(sizes, pa.int32()), pa.array([most_different(n) for n in sizes], pa.int32()),
+             *(pa.array(bits) for bits in minima.T.copy()), pa.array(sketches, pa.list_(pa.int64()))],
             names=["id", "node", *_TRAITS, "sketches"])
 
 
@@ -313,7 +327,9 @@ def group_near_copies(df: DataFrame, id_column: str, text_column: str, similarit
 
     heads = (members.groupBy(*bucket).agg(F.min_by("node", F.xxhash64("node", *bucket)).alias("head"), F.count("*").alias("members"))
              .filter("members > 1"))
-    starred = (members.join(heads, bucket).filter("node != head").groupBy(F.least("node", "head"), F.greatest("node", "head"))
+    # Most buckets have a single member; from here on only the others are needed.
+    members = checkpointed(members.join(heads, bucket))
+    starred = (members.filter("node != head").groupBy(F.least("node", "head"), F.greatest("node", "head"))
                .agg(F.max(F.struct("members", "node", "head")).alias("pair"))
                .select(F.col("pair.node").alias("a"), F.col("pair.head").alias("b"), "pair.members"))
     pairs = checkpointed(starred.join(side("a"), "a").join(side("b"), "b").filter(_alike(similarity)).select("a", "b", "members"))
@@ -322,7 +338,7 @@ def group_near_copies(df: DataFrame, id_column: str, text_column: str, similarit
     open_pairs = _between_groups(pairs.join(largest, ["a", "b"], "left_anti"), groups)
     groups = connected_components(_as_links(groups).unionByName(checkpointed(_near(open_pairs, texts, similarity))))
 
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = members.drop("head", "members").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (placed.groupBy(*bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
              .filter("low != high").drop("low", "high"))
     apart = placed.join(mixed, bucket)
