@@ -53,7 +53,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 class _WordHashes(dict):
     def __missing__(self, word: str) -> bytes:
-        if len(self) > 1_500_000:
+        if len(self) > 300_000:
             self.clear()
         data = word.encode("utf-8", "surrogatepass")
         value = self[word] = struct.pack("<II", zlib.adler32(data), zlib.crc32(data))

@@ -114,9 +114,12 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i] == (0, i) for i in range(60, 64))
 
 
-def test_components_of_a_long_path(spark):
+@pytest.mark.parametrize("task_links", [7, 500_000])
+def test_components_of_a_long_path(spark, monkeypatch, task_links):
+    monkeypatch.setattr(components, "TASK_LINKS", task_links)
     edges = [(i, i + 1) for i in range(30)] + [(100, 101), (5, 5)]
-    got = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    got = components.connected_components(spark.createDataFrame(edges, "a long, b long").repartition(9)).collect()
+    assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
     assert {r.node: r.component for r in got} == {**dict.fromkeys(range(31), 0), 100: 100, 101: 100}
 
 
