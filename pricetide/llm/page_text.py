@@ -1,17 +1,19 @@
 """Main text of web pages by a maximum-scoring run of words and tags.
 
 A page is read as a sequence of words and tags. Words score one point. A tag
-scores minus the odds, learned from labelled pages, that it stands outside the
-main text: a paragraph costs next to nothing, a list of links or a footer far
-more than its words bring. One linear scan finds the run with the highest
-score, which is the main text. Elements that never hold it, such as scripts,
-forms, menus and reader comments, are left out wherever they stand and cost
-nothing. Nor do tags inside an element that marks the main text itself.
+costs points by the odds, learned from pages that mark their main text, that it
+stands outside it: a paragraph costs nothing, the items of a list of links far
+more than their words bring. One linear scan finds the run with the highest
+score, which is the main text, also where no name tells what an element holds.
+Elements whose name or class says that they never hold it, such as forms, menus
+and reader comments, bring no words and cost nothing, so that an advert does not
+cut the text around it. Nor do tags inside an element that marks the main text.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.frames import slices, texts_of
 
-#: Points that a tag costs for each page in which it stands outside the main text and never inside.
-OUTSIDE_COST = 1000.0
+#: Points that a tag costs for each unit of its log odds of standing outside the main text.
+ODDS_COST = 3.0
+#: Points that the borders of an element cost that marks the main text itself; no words outside make up for them.
+BORDER_COST = 1e9
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -105,21 +109,21 @@ def marked_tags(tags: list[Tag | None], main: str = "article") -> range:
 
 
 def count_tags(page: str, main: str = "article") -> Counter:
-    """(tag, whether inside the main element) of one page, counted; nothing if the page has no such element."""
-    tags = [tag for _, tag in read_page(page)]
+    """(tag, whether inside the main element) of one page, counted; nothing if the page has no such element.
+
+    Tags of menus, forms and the like count too: they show what stands outside the main text.
+    """
+    tags = [Tag(m) for m in _TOKEN.finditer(page)]
     inside = marked_tags(tags, main)
     if not inside.stop:
         return Counter()
-    return Counter((tag.key, i in inside) for i, tag in enumerate(tags) if tag and tag.name and not tag.left_out)
+    return Counter((tag.key, i in inside) for i, tag in enumerate(tags) if tag.name and tag.name != main)
 
 
 def tag_weights(counts: Counter) -> dict[str, float]:
-    """Points of each tag from how often it stands outside and inside the main text."""
-    weights = {}
-    for key in {key for key, _ in counts}:
-        outside, inside = counts[key, False], counts[key, True]
-        weights[key] = -OUTSIDE_COST * outside / (outside + OUTSIDE_COST * inside + 1)
-    return weights
+    """Points of each tag, zero or less, from how often it stands outside and inside the main text."""
+    return {key: min(0.0, -ODDS_COST * math.log((counts[key, False] + 1) / (counts[key, True] + 1)))
+            for key in {key for key, _ in counts}}
 
 
 def learn_weights(pages: Iterable[str], main: str = "article") -> dict[str, float]:
@@ -145,6 +149,7 @@ def main_text(page: str, weights: dict[str, float], main: str = "article") -> st
 
     parts = list(read_page(page))
     marked = marked_tags([tag for _, tag in parts], main)
+    borders = (marked.start - 1, marked.stop) if marked.stop else ()
     for i, (text, tag) in enumerate(parts):
         line.append(text)
         score += len(text.split())
@@ -152,7 +157,10 @@ def main_text(page: str, weights: dict[str, float], main: str = "article") -> st
             best, best_run = score, (start, len(blocks) + 1)
         if tag is None or not tag.name:
             continue
-        cost = 0.0 if tag.left_out or i in marked else weights.get(tag.key, 0.0)
+        if i in borders:
+            cost = -BORDER_COST
+        else:
+            cost = 0.0 if tag.left_out or i in marked else weights.get(tag.key, 0.0)
         if tag.name == "br":
             line.append(" ")
         if tag.name not in INLINE or score + cost <= 0:
