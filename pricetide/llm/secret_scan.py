@@ -1,13 +1,14 @@
 """Secrets in texts: plain patterns, and credentials whose parts stand apart.
 
 Three patterns count wherever they match: a value assigned to a name such as
-``password``, an access identifier, and a long hexadecimal string. Bare keys
-and endpoints are weak: alone they may be anything. They are reported only if
-the parts that complete a credential stand within ``reach`` characters of
-them: an access identifier for a key, an access identifier and a secret for an
-endpoint. Parts are matched by an interval join over tiles as wide as the
-reach. A tile needs only the first and the last place of each kind of part,
-so a text full of keys costs no more than its length.
+``password``, an access identifier, and a long hexadecimal string. Bare keys,
+endpoints, and the names of clients, accounts and users are weak: alone they may
+be anything. They are reported only if the parts that complete a credential
+stand within ``reach`` characters of them: an identifier for a key, an assigned
+value or a key for a client or user name, and for an endpoint either an assigned
+value or an identifier and a key. Parts are matched by an interval join over
+tiles as wide as the reach. A tile needs only the first and the last place of
+each kind of part, so a text full of keys costs no more than its length.
 """
 
 from __future__ import annotations
@@ -22,14 +23,18 @@ from pyspark.sql import functions as F
 from pricetide.llm.frames import checkpointed, slices, texts_of
 
 #: Kinds in the order in which they are listed where they start together.
-KINDS = ["assign", "access", "hex", "key", "endpoint"]
+KINDS = ["assign", "access", "hex", "key", "endpoint", "identifier"]
+#: Kinds that play each part of a credential.
+PARTS = {"identifier": (1, 5), "value": (0,), "key": (3,)}
 REACH = 500
 
 _ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _KEY = re.compile(r"(?<![A-Za-z0-9/+=])[A-Za-z0-9/+]{32,}={0,2}(?![A-Za-z0-9/+=])")
+_MIXED = re.compile(r"(?=.*[a-z])(?=.*[A-Z]).*[0-9]")
 _ENDPOINT = re.compile(r"""\b(?:https?|s3|jdbc:[a-z]+|postgres|mysql|redis)://[^\s"'<>]+|\b(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b""")
+_IDENTIFIER = re.compile(r"""(?<![a-z])(?:client_?id|account(?:_?(?:id|name))?|user_?(?:name|id)|login)["']?\x20*[:=]\x20*["']?[\w.@+-]+""", re.I)
 
 SPAN = "struct<kind: int, start: int, end: int>"
 
@@ -46,11 +51,16 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def weak_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Bare keys and endpoints outside the base spans; none without an access identifier, which both need."""
-    if not any(kind == 1 for kind, _, _ in base):
+    """Bare keys, endpoints and identifiers outside the base spans; none in texts that have nothing to complete them.
+
+    A key has capitals, small letters and digits, which paths and long words rarely have.
+    """
+    found = [(5, *m.span()) for m in _IDENTIFIER.finditer(text)] if "=" in text or ":" in text else []
+    if not found and all(kind == 2 for kind, _, _ in base):
         return []
-    found = sorted([(3, *m.span()) for m in _KEY.finditer(text)] + [(4, *m.span()) for m in _ENDPOINT.finditer(text)],
-                   key=lambda s: s[1])
+    found += [(3, *m.span()) for m in _KEY.finditer(text) if _MIXED.match(m[0])]
+    found += [(4, *m.span()) for m in _ENDPOINT.finditer(text)]
+    found.sort(key=lambda s: s[1])
     free, at, covered = [], 0, 0
     for span in found:
         while at < len(base) and base[at][1] < span[2]:
@@ -90,15 +100,15 @@ def linked_spans(parts: DataFrame, reach: int = REACH) -> DataFrame:
     ``parts`` holds a row per span with ``row``, the number of its text.
     """
     tiled = parts.withColumn("tile", F.expr(f"start div {reach}"))
-    roles = {"identifier": F.col("kind") == 1, "secret": F.col("kind").isin(0, 3)}
+    roles = {role: F.col("kind").isin(*kinds) for role, kinds in PARTS.items()}
     ends = [f(F.when(is_role, F.col(place))).alias(f"{edge}_{role}")
             for role, is_role in roles.items() for edge, f, place in (("first", F.min, "start"), ("last", F.max, "end"))]
     tiles = tiled.groupBy("row", "tile").agg(*ends)
     order = Window.partitionBy("row").orderBy("tile")
     near = tiles
     for role in roles:
-        # The nearest part before and after a tile lies in the next tile that has one.
-        near = (near.withColumn(f"before_{role}", F.last(f"last_{role}", True).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+        # The nearest part after a tile lies in the next tile that has one; before it, a long one may begin further back.
+        near = (near.withColumn(f"before_{role}", F.max(f"last_{role}").over(order.rowsBetween(Window.unboundedPreceding, -1)))
                 .withColumn(f"after_{role}", F.first(f"first_{role}", True).over(order.rowsBetween(1, Window.unboundedFollowing))))
 
     def close(role: str) -> Column:
@@ -106,9 +116,9 @@ def linked_spans(parts: DataFrame, reach: int = REACH) -> DataFrame:
                 | F.coalesce(F.col("start") - F.col(f"before_{role}") <= reach, F.lit(False))
                 | F.coalesce(F.col(f"after_{role}") - F.col("end") <= reach, F.lit(False)))
 
-    return (tiled.filter(F.col("kind") >= 3).join(near, ["row", "tile"])
-            .filter(close("identifier") & ((F.col("kind") == 3) | close("secret")))
-            .select("row", "kind", "start", "end"))
+    complete = (F.when(F.col("kind") == 3, close("identifier")).when(F.col("kind") == 5, close("value") | close("key"))
+                .otherwise(close("value") | (close("identifier") & close("key"))))
+    return tiled.filter(F.col("kind") >= 3).join(near, ["row", "tile"]).filter(complete).select("row", "kind", "start", "end")
 
 
 def find_secrets(df: DataFrame, id_column: str, text_column: str, reach: int = REACH) -> DataFrame:
