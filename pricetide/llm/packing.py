@@ -6,7 +6,8 @@ best fit first, longest first; a local search then empties the least filled
 sequence. It moves pieces out of it and exchanges one or two of its pieces for
 a shorter one elsewhere, each step raising the sum of squared fills, until no
 step is left or the sequences are as few as the tokens allow. What stays in
-poorly filled sequences meets that of other groups in the next round.
+poorly filled sequences meets that of other groups in the next round, in groups
+of the same size, until a round saves hardly any sequence.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces that one task packs together, on average.
 GROUP_PIECES = 20_000
+#: Share of the sequences opened again that a round has to save for another one to follow.
+LEAST_SAVED = 0.001
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
@@ -158,18 +161,22 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
     fields = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
     packed = f"{fields}, bin long, sequence_id long, offset long, filled long"
     done, rest, first = None, checkpointed(pieces), 0
-    rows = rest.count()
+    rows, sequences, placed_before = rest.count(), math.inf, None
+    columns = [*pieces.columns, "sequence_id", "offset"]
     while True:
         bins = max(1, math.ceil(rows / group_pieces))
-        salted = rest.withColumn("bin", F.pmod(F.xxhash64("doc_id", "piece", F.lit(first)), F.lit(bins)) + first)
+        salted = (rest.select(*pieces.columns)
+                  .withColumn("bin", F.pmod(F.xxhash64("doc_id", "piece", F.lit(first)), F.lit(bins)) + first))
         placed = checkpointed(salted.groupBy("bin").applyInPandas(lambda group: _pack_group(group, capacity), packed))
         # Sequences with room for a typical leftover are opened again as long as several groups have them.
         loose = F.col("filled") < capacity * 15 // 16
-        closed = (placed if bins == 1 else placed.filter(~loose)).select(*pieces.columns, "sequence_id", "offset")
+        used, left, rows = placed.agg(F.count_if(F.col("offset") == 0), F.count_if((F.col("offset") == 0) & loose), F.count_if(loose)).first()
+        if used > sequences:
+            return done.unionByName(placed_before.select(*columns))
+        last = bins == 1 or not rows or used > (1 - LEAST_SAVED) * sequences
+        closed = (placed if last else placed.filter(~loose)).select(*columns)
         done = closed if done is None else done.unionByName(closed)
-        if bins == 1:
+        if last:
             return done
-        rest, first = placed.filter(loose).select(*pieces.columns), first + bins
-        left = rest.count()
-        # A round that closed little would go on for long; one group fewer each time still ends the loop.
-        group_pieces, rows = (group_pieces if left < rows / 2 else group_pieces * 2), left
+        rest = placed_before = placed.filter(loose)
+        first, sequences = first + bins, left
