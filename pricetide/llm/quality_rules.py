@@ -7,6 +7,8 @@ rejected if its Mahalanobis distance from the bulk of the group is too large.
 Centre and spread come from the minimum-covariance-determinant method, which
 junk cannot shift: the three quarters of a group that lie closest together are
 found by repeated concentration steps, each a grouped aggregation over all rows.
+The estimate of a small group is drawn to that of its language, the more the
+fewer documents it has.
 Repeats are left to the fixed rule: most texts have none, so that beside them a
 single repeated sentence would look like an outlier.
 """
@@ -21,23 +23,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.joins import broadcast_if_small
 from pricetide.llm.frames import checkpointed, plain_words, slices, texts_of
 from pricetide.llm.near_dedup import RUN_WORDS, run_hashes
 
 LEAST_WORDS, MOST_REPEATED = 10, 20
 #: Part of a group that its centre and spread are taken from, and concentration steps.
 CORE, STEPS = 0.75, 3
-#: Groups with fewer documents are judged with their language, or with all documents.
-LEAST_GROUP = 200
-#: Squared distance beyond which a vector is an outlier.
-CUTOFF = 60.0
 #: Spread that every statistic has at least; what differs by less is no sign of bad text.
 LEAST_SPREAD = 0.03
+#: Groups whose estimates, some 300 bytes each, are sent to all tasks; more are joined by a shuffle.
+MOST_BROADCAST = 50_000
 
 _SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 _SPACES = np.frombuffer(b" \t\n\r\x0b\x0c", np.uint8)
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks"]
 STATISTICS = ["word_length", "symbols", "capitals", "marks"]
+#: Averages that an estimate rests on: of each statistic and of the products of two.
+MOMENTS = len(STATISTICS) * (len(STATISTICS) + 3) // 2
+#: Documents that a group's language counts for in its estimate, and all documents in that of a language: one for each average.
+PRIOR_DOCUMENTS = MOMENTS
+#: Most documents that may lie beyond the cutoff, whatever the distribution; of normal ones, next to none do.
+MOST_REJECTED = 1 / 15
+#: Squared distance beyond which a vector is an outlier, by Chebyshev's inequality for vectors.
+CUTOFF = len(STATISTICS) / MOST_REJECTED
 
 
 def text_counts(text: str) -> tuple[int, ...]:
@@ -100,11 +109,9 @@ def _estimates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     n = len(STATISTICS)
     upper = np.triu_indices(n)
     for frame in frames:
-        centre = np.stack(frame["means"].to_list()) if len(frame) else np.empty((0, n))
-        spread = np.zeros((len(frame), n, n))
-        if len(frame):
-            spread[:, upper[0], upper[1]] = np.stack(frame["products"].to_list())
-            spread[:, upper[1], upper[0]] = spread[:, upper[0], upper[1]]
+        moments = np.stack(frame["moments"].to_list()) if len(frame) else np.empty((0, MOMENTS))
+        centre, spread = moments[:, :n], np.zeros((len(frame), n, n))
+        spread[:, upper[0], upper[1]] = spread[:, upper[1], upper[0]] = moments[:, n:]
         spread -= centre[:, :, None] * centre[:, None, :]
         inverse = np.linalg.inv(spread + LEAST_SPREAD**2 * np.eye(n))
         yield pd.DataFrame({"group": frame["group"], "centre": list(centre), "inverse": list(inverse.reshape(-1, n * n))})
@@ -116,29 +123,50 @@ def _distance() -> Column:
     return sum((off[i] * off[j] * F.col("inverse")[i * n + j] for i in range(n) for j in range(n)), F.lit(0.0))
 
 
+def blended_moments(moments: DataFrame, levels: list[str]) -> DataFrame:
+    """``group`` and ``moments`` of the finest groups, each drawn to those of the next coarser one.
+
+    ``moments`` has ``size``, an array of averages and a key for each of ``levels``, from
+    coarse to fine. The coarser group weighs as much as ``PRIOR_DOCUMENTS`` documents.
+    """
+    blended = None
+    for above, level in zip([None, *levels], levels):
+        keys = [level] if above is None else [above, level]
+        own = moments.groupBy(*keys).agg(F.sum("size").alias("size"), F.array(
+            *(F.sum(F.col("size") * F.col("moments")[i]) / F.sum("size") for i in range(MOMENTS))).alias("moments"))
+        if above is not None:
+            drawn = F.zip_with("moments", "prior", lambda own, prior: (F.col("size") * own + PRIOR_DOCUMENTS * prior)
+                               / (F.col("size") + PRIOR_DOCUMENTS))
+            own = own.join(blended.select(F.col("group").alias(above), F.col("moments").alias("prior")), above).withColumn("moments", drawn)
+        blended = own.select(F.col(level).alias("group"), "moments")
+    return blended
+
+
 def outlier_distances(df: DataFrame, group_columns: list[str]) -> DataFrame:
     """``df`` with ``distance``, the squared Mahalanobis distance of its statistics from the core of its group.
 
     ``group_columns`` go from coarse to fine; null is a value like any other.
     """
-    grouped = df.withColumn("group", F.lit("all"))
-    for depth in range(1, len(group_columns) + 1):
-        key = F.to_json(F.struct(*(F.col(c).alias(f"k{i}") for i, c in enumerate(group_columns[:depth]))))
-        sizes = df.groupBy(key.alias("key")).agg(F.count("*").alias("size")).filter(F.col("size") >= LEAST_GROUP)
-        grouped = (grouped.withColumn("key", key).join(sizes, "key", "left")
-                   .withColumn("group", F.when(F.col("size").isNotNull(), F.col("key")).otherwise(F.col("group"))).drop("key", "size"))
-    middles = grouped.groupBy("group").agg(*(F.percentile_approx(name, 0.5, 1000).alias(f"middle_{name}") for name in STATISTICS))
+    levels = [f"level_{depth}" for depth in range(len(group_columns) + 1)]
+    keys = [F.to_json(F.struct(F.lit(0).alias("k"), *(F.col(c).alias(f"k{i}") for i, c in enumerate(group_columns[:depth])))).alias(level)
+            for depth, level in enumerate(levels)]
+    group = levels[-1]
+    rows = df.select("*", *keys)
+    middles = checkpointed(rows.groupBy(group).agg(*(F.percentile_approx(name, 0.5, 1000).alias(f"middle_{name}") for name in STATISTICS)))
     start = sum(((F.col(name) - F.col(f"middle_{name}")) ** 2 for name in STATISTICS), F.lit(0.0))
-    rows = checkpointed(grouped.join(middles, "group").withColumn("distance", start).select(*df.columns, "group", "distance"))
+    rows = rows.join(broadcast_if_small(middles, MOST_BROADCAST), group).withColumn("distance", start).select(*df.columns, *levels, "distance")
     for _ in range(STEPS):
-        core = (rows.join(rows.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("most")), "group")
-                .filter("distance <= most"))
+        rows = checkpointed(rows)
+        most = checkpointed(rows.groupBy(group).agg(F.percentile_approx("distance", CORE, 1000).alias("most")))
+        core = rows.join(broadcast_if_small(most, MOST_BROADCAST), group).filter("distance <= most")
         products = [F.avg(F.col(a) * F.col(b)) for i, a in enumerate(STATISTICS) for b in STATISTICS[i:]]
-        moments = core.groupBy("group").agg(F.array(*(F.avg(name) for name in STATISTICS)).alias("means"),
-                                            F.array(*products).alias("products"))
-        estimates = moments.mapInPandas(_estimates, "group string, centre array<double>, inverse array<double>")
-        rows = checkpointed(rows.join(estimates, "group").withColumn("distance", _distance()).select(*df.columns, "group", "distance"))
-    return rows.drop("group")
+        moments = checkpointed(core.groupBy(*levels).agg(F.count("*").alias("size"), F.array(
+            *(F.avg(name) for name in STATISTICS), *products).alias("moments")))
+        estimates = checkpointed(blended_moments(moments, levels)
+                                 .mapInPandas(_estimates, "group string, centre array<double>, inverse array<double>"))
+        rows = (rows.join(broadcast_if_small(estimates.withColumnRenamed("group", group), MOST_BROADCAST), group)
+                .withColumn("distance", _distance()).select(*df.columns, *levels, "distance"))
+    return rows.drop(*levels)
 
 
 def judge_documents(df: DataFrame, text_column: str, group_columns: list[str], cutoff: float = CUTOFF) -> DataFrame:

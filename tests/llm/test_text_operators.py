@@ -65,6 +65,21 @@ def test_inner_elements_do_not_cut_an_article():
     assert page_text.main_text(advert, weights) == "First part\nLast part of it"
 
 
+def test_the_scan_finds_the_text_where_no_name_tells():
+    rng = random.Random(7)
+    words = lambda n: " ".join(random_words(rng, n))
+    menu = "".join(f"<li><a href='/{i}'>item {i}</a></li>" for i in range(8))
+    marked = [f"<body><nav><ul>{menu}</ul></nav><div class='ad'>{words(6)}</div><article><h1>{words(4)}</h1><p>{words(40)}</p></article>"
+              f"<footer>{words(8)}</footer></body>" for _ in range(300)]
+    weights = page_text.learn_weights(marked)
+    head, first, last = words(5), words(60), words(12)
+    page = (f"<body><div><ul>{menu}</ul></div><div><h1>{head}</h1><p>{first}</p><div class='ad'>buy this</div><p>{last}</p></div>"
+            f"<div>{words(8)}</div></body>")
+    expected = "\n".join([head, first, last])
+    assert page_text.main_text(page, weights) == expected
+    assert page_text.main_text(page, dict.fromkeys(weights, 0.0)) != expected
+
+
 def test_tag_weights_come_from_all_pages(spark):
     first = "<body><div>menu</div><article><p>text</p></article></body>"
     later = "<body><ARTICLE><div>text</div></ARTICLE></body>"
@@ -87,13 +102,21 @@ def test_packing_has_no_gap_and_loses_nothing(spark, odd):
         assert at <= 64
 
 
+def test_pieces_that_fit_no_other_end_the_rounds(spark):
+    rows = [(i, 0, 0, 33 + i % 9, i) for i in range(200)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    placed = packing.pack(pieces, 64, group_pieces=10).collect()
+    assert len({r.sequence_id for r in placed}) == 200 and sorted(r.doc_id for r in placed) == list(range(200))
+    assert packing.pack(pieces.limit(0), 64).count() == 0
+
+
 def test_exchanges_empty_a_sequence():
     lengths = np.array([6, 5, 4, 4, 3, 2])
     start = [[0, 2], [1, 3], [4, 5]]
     assert len(packing.improve(start, lengths, 12)) == 2
 
 
-def test_weak_parts_count_only_near_an_access_identifier(spark):
+def test_weak_parts_count_only_near_what_completes_them(spark):
     key, access, url = "k" * 20 + "A1" * 10, "AKIA" + "Z9" * 8, "https://store.example.com/x"
     texts = [f"{access} {key} {url}", f"{key} {url}", f"{access} {'- ' * 600}{key}", None, "password: short", "token=abcdefghijklm"]
     rows = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "id", "text").collect()
@@ -101,6 +124,40 @@ def test_weak_parts_count_only_near_an_access_identifier(spark):
     assert kinds == {0: ["access", "key", "endpoint"], 1: [], 2: ["access"], 3: [], 4: [], 5: ["assign"]}
 
 
+def test_identifiers_and_endpoints_are_linked_with_secrets(spark):
+    secret, key, database = "password=abcdefghijkl", "k" * 20 + "A1" * 10, "postgres://db.example.com:5432/sales"
+    far = " - " * 300
+    texts = [f"{database} {secret}", f"{database}{far}{secret}", f"client_id: web-17, {secret}", f"client_id: web-17{far}{secret}",
+             f"user_name = 'jo' and {key}", "client_id: web-17", f"client_id: web-17 {database}", f"account_id=77 {key} {database}",
+             f"account_id=77 {'/usr/share' * 5}"]
+    rows = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "id", "text").collect()
+    found = {r.id: [(secret_scan.KINDS[s.kind], texts[r.id][s.start:s.end]) for s in r.spans] for r in rows}
+    assign = ("assign", secret)
+    assert found == {0: [("endpoint", database), assign], 1: [assign], 2: [("identifier", "client_id: web-17"), assign], 3: [assign],
+                     4: [("identifier", "user_name = 'jo"), ("key", key)], 5: [], 6: [],
+                     7: [("identifier", "account_id=77"), ("key", key), ("endpoint", database)], 8: []}
+
+
+def test_linking_equals_comparing_all_pairs(spark):
+    rng = random.Random(8)
+    spans = []
+    for row in range(40):
+        for _ in range(rng.randrange(2, 12)):
+            start = rng.randrange(400)
+            spans.append((row, rng.randrange(6), start, start + rng.randrange(1, 30)))
+    spans = sorted(set(spans))
+    got = secret_scan.linked_spans(spark.createDataFrame(spans, "row long, kind int, start int, end int"), reach=50).collect()
+
+    def near(span, kinds):
+        # Parts in the same tile of 50 characters are near; others if the gap between them is at most 50.
+        return any(o[0] == span[0] and o[1] in kinds and (o[2] // 50 == span[2] // 50
+                   or (span[2] - o[3] <= 50 if o[2] < span[2] else o[2] - span[3] <= 50)) for o in spans)
+
+    expected = {s for s in spans if s[1] == 3 and near(s, {1, 5}) or s[1] == 5 and near(s, {0, 3})
+                or s[1] == 4 and (near(s, {0}) or near(s, {1, 5}) and near(s, {3}))}
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((6, 16))
@@ -141,6 +198,19 @@ def test_one_repeated_sentence_does_not_reject_a_text(spark):
     assert judged[300].n_repeat_words == 24 and judged[300].kept and not judged[301].kept
 
 
+def test_a_small_source_has_an_estimate_of_its_own(spark):
+    rng = random.Random(9)
+    letters = str.maketrans("0123456789", "abcdefghij")
+    plain = lambda: " ".join(random_words(rng, 150)).translate(letters)
+    shouted = lambda: plain().upper()
+    texts = [(plain(), "en", "news") for _ in range(400)] + [(shouted(), "en", "telegrams") for _ in range(150)]
+    texts += [(shouted(), "en", "news"), (shouted(), "en", "lone"), (plain(), "en", None), (plain(), None, None)]
+    df = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "id int, text string, lang string, source string")
+    kept = {r.row.id: r.kept for r in quality_rules.judge_documents(df, "text", ["lang", "source"]).collect()}
+    assert len(kept) == len(texts) and all(kept[i] for i in range(550))
+    assert not kept[550] and kept[552] and kept[553]
+
+
 def test_repeats_equal_brute_force(spark):
     rng = random.Random(2)
     shared = " ".join(random_words(rng, 40))
