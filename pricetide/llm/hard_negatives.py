@@ -25,8 +25,10 @@ ANCHOR_ROWS, OTHER_ROWS = 8192, 8192
 TILE_ROWS = 256
 #: Matrices with a side of at most this length are multiplied directly.
 LEAF = 32
-#: Rows with a larger squared length take no part, so that every score and its multiples by 100 fit a 64-bit integer.
-MAX_SQUARE = 2.0 ** 56
+#: Scores of vectors with a smaller squared length always fit 64 bits.
+LARGE_SQUARE = 2.0 ** 62
+#: Stands for every higher score too.
+HIGHEST = np.iinfo(np.int64).max
 
 
 def multiply(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -64,7 +66,23 @@ def _scaled(column: pa.ChunkedArray, scale: float, width: int) -> np.ndarray:
     flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     matrix = np.zeros((len(lengths), width))
     matrix[np.arange(width) < lengths[:, None]] = flat
-    return np.floor(scale * matrix).astype(np.int64)
+    with np.errstate(over="ignore"):
+        return np.nan_to_num(np.floor(scale * matrix))
+
+
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact inner product of every row of ``a`` with every row of ``b``; one beyond 64 bits becomes the nearest 64-bit number."""
+    with np.errstate(over="ignore"):
+        large_a, large_b = (np.square(side).sum(axis=1) >= LARGE_SQUARE for side in (a, b))
+    scores = multiply(np.where(large_a[:, None], 0, a).astype(np.int64), np.where(large_b[:, None], 0, b).astype(np.int64).T)
+    # Python's integers have no limit, but are slow; few vectors are that long.
+    whole = np.vectorize(int, otypes=[object])
+    exact = lambda rows, others: np.clip(whole(rows) @ whole(others).T, -HIGHEST, HIGHEST).astype(np.int64)
+    if large_a.any():
+        scores[large_a] = exact(a[large_a], b)
+    if large_b.any():
+        scores[:, large_b] = exact(a, b[large_b])
+    return scores
 
 
 def _best(scores: np.ndarray, allowed: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +101,7 @@ def _best(scores: np.ndarray, allowed: np.ndarray, count: int) -> tuple[np.ndarr
 def _tiles(anchors: pa.Table, others: pa.Table, scale: float) -> Iterator[tuple]:
     """Scores of a cell, some anchors at a time: anchors, scores, and which rows have the label and id of the anchor."""
     width = max(int(side.column("vector").combine_chunks().value_lengths().to_numpy().max()) for side in (anchors, others))
-    matrix = _scaled(others.column("vector"), scale, width).T
+    matrix = _scaled(others.column("vector"), scale, width)
     _, codes = np.unique(np.concatenate([np.asarray(side.column("label").to_pylist(), object) for side in (anchors, others)]).astype(str),
                          return_inverse=True)
     mine, labels = codes[:len(anchors)], codes[len(anchors):]
@@ -91,7 +109,7 @@ def _tiles(anchors: pa.Table, others: pa.Table, scale: float) -> Iterator[tuple]
     for start in range(0, len(anchors), TILE_ROWS):
         part = slice(start, start + TILE_ROWS)
         tile = anchors.slice(start, TILE_ROWS)
-        yield (tile, multiply(_scaled(tile.column("vector"), scale, width), matrix),
+        yield (tile, _products(_scaled(tile.column("vector"), scale, width), matrix),
                mine[part, None] == labels, own[part, None] == ids)
 
 
@@ -113,9 +131,10 @@ def _find_negatives(anchors: pa.Table, others: pa.Table, scale: float, count: in
         for tile, scores, same_label, _ in _tiles(anchors, others, scale):
             positives = tile.column("positives").to_pylist()
             for rank in range(max(map(len, positives))):
-                with_rank = np.flatnonzero([len(p) > rank for p in positives])
-                ids, best = (np.array([positives[k][rank][field] for k in with_rank]) for field in ("id", "score"))
-                least, most = -(-window[0] * best // 100), window[1] * best // 100
+                with_rank = np.array([k for k, p in enumerate(positives) if len(p) > rank and p[rank]["score"] < HIGHEST], int)
+                ids, best = (np.array([positives[k][rank][field] for k in with_rank], np.int64) for field in ("id", "score"))
+                least = np.array([-(-window[0] * score // 100) for score in best.tolist()], np.int64)
+                most = np.array([window[1] * score // 100 for score in best.tolist()], np.int64)
                 near = scores[with_rank]
                 row, column = _best(near, ~same_label[with_rank] & (near >= least[:, None]) & (near <= most[:, None]), count)
                 found.append(pa.table([tile.column("id").take(with_rank[row]), pa.array(ids[row]), pa.array(best[row]),
@@ -136,23 +155,24 @@ def mine(df: DataFrame, id_column: str, vector_column: str, label_column: str, i
     Rows without an id or label, with a null vector or with null or non-finite
     components take no part. Shorter vectors are filled up with zeros. Repeated
     rows count each, but an anchor is no positive of its own, and a repeated
-    anchor counts once. Ids are whole numbers.
+    anchor counts once. Ids are whole numbers. A positive whose score is beyond 64 bits
+    keeps its place, but no rows can state its score.
     """
     finite = f"forall({vector_column}, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    square = f"aggregate({vector_column}, 0D, (s, x) -> s + pow(floor({scale}D * x), 2)) < {MAX_SQUARE}D"
-    rows = df.filter(F.expr(f"{id_column} is not null and {label_column} is not null and {finite} and {square}")).select(
+    rows = df.filter(F.expr(f"{id_column} is not null and {label_column} is not null and {finite}")).select(
         F.col(id_column).cast("long").alias("id"), F.col(label_column).alias("label"), F.col(vector_column).alias("vector"),
         F.coalesce(is_anchor, F.lit(False)).alias("anchor"))
     anchors = rows.filter("anchor").groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row"))
     # New column identities keep both sides of a cell apart.
     anchors = checkpointed(anchors.select(F.col("id").alias("id"), "row.label", "row.vector"))
     of_anchors, of_rows = (max(1, -(-side.count() // size)) for side, size in ((anchors, anchor_rows), (df, other_rows)))
-    block = lambda blocks: F.pmod(F.xxhash64("id"), F.lit(blocks))
+    # Both sides number blocks in the same type: a cell's number hashes to another task in another type.
+    block = lambda blocks: F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     others = (rows.drop("anchor").withColumn("row_block", block(of_rows)).withColumn("anchor_block", every(of_anchors))
               .groupBy("row_block", "anchor_block"))
     blocks_of = lambda side: (side.withColumn("anchor_block", block(of_anchors)).withColumn("row_block", every(of_rows))
-                              .withColumn("row_block", F.col("row_block").cast("long")).groupBy("row_block", "anchor_block"))
+                              .groupBy("row_block", "anchor_block"))
     found = pa.schema([("id", pa.int64()), ("positive_id", pa.int64()), ("score", pa.int64())])
     close = blocks_of(anchors).cogroup(others).applyInArrow(
         lambda a, b: _find_positives(a, b, scale, positives, found), "id long, positive_id long, score long")

@@ -8,7 +8,7 @@ from pricetide.llm import hard_negatives
 
 
 def plain_search(rows):
-    usable = [(i, label, np.floor(256 * np.array(v, float)).astype(int)) for i, v, label in rows
+    usable = [(i, label, [int(x) for x in np.floor(256 * np.array(v, float))]) for i, v, label in rows
               if i is not None and label is not None and v is not None and all(x is not None and np.isfinite(x) for x in v)]
     score = lambda a, b: int(sum(int(x) * int(y) for x, y in zip(a, b)))
     found = set()
@@ -36,6 +36,31 @@ def test_mined_negatives_equal_a_plain_search(spark):
         assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
+def test_both_sides_of_a_cell_meet_when_partitions_stay_apart(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(0.2, 0.3, 8).tolist(), i % 3) for i in range(200)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = hard_negatives.mine(df, "vec_id", "embedding", "label", F.col("vec_id") % 10 == 0, anchor_rows=10, other_rows=50).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(got) > 0 and {tuple(r) for r in got} == plain_search(rows)
+
+
+def test_long_vectors_take_part(spark):
+    # Made up: scores beyond 2^56, and two vectors whose scores with most others do not fit 64 bits.
+    rng = np.random.default_rng(4)
+    rows = [(i, (rng.normal(0.5, 0.3, 4) * 2.0 ** 22).tolist(), i % 3) for i in range(60)]
+    rows += [(60, [1e38] * 4, 0), (61, [-1e38, 0.0, 0.0, 0.0], 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = hard_negatives.mine(df, "vec_id", "embedding", "label", F.col("vec_id") % 10 == 0).collect()
+    expected = {row for row in plain_search(rows) if row[4] < 2 ** 63}
+    assert {tuple(r) for r in got} == expected and max(row[4] for row in expected) > 2 ** 56
+
+
 @pytest.mark.parametrize("shape", [(1, 1, 1), (33, 47, 35), (70, 64, 131), (5, 200, 90)])
 @pytest.mark.parametrize("largest", [300, 2 ** 28])
 def test_products_are_exact(shape, largest):
