@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from pricetide.schemas import SPOT_PRICES, SPOT_SERIES_KEY
 from pricetide.sources.store import TableStore
-from pricetide.streaming.batches import read_batches, write_batch
+from pricetide.streaming.batches import adaptive, read_batches, write_batch
 
 COLUMNS = [*SPOT_SERIES_KEY, "id", "ts", "price"]
 MERGED = "merged_prices"
@@ -41,7 +41,7 @@ def run_current_prices(spark: SparkSession, source: str, out: str, checkpoint: s
     ``out`` and ``checkpoint`` belong together: batches are numbered by the checkpoint, so a new one needs a new ``out``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_prices(batch), f"{out}/changes", batch_id)
+        write_batch(latest_prices(adaptive(batch)), f"{out}/changes", batch_id)
         if (batch_id + 1) % merge_every == 0:
             TableStore(spark, out).write_version(MERGED, current_prices(spark, out), note=str(batch_id))
 

@@ -23,7 +23,7 @@ from pricetide.operators.spot import SPOT_COLUMNS
 from pricetide.operators.spot_pages import PAGE_KEY, TYPED_ITEM_COLUMNS, canonical_pages, page_items, \
     with_typed_values
 from pricetide.schemas import SPOT_OBSERVATION_KEY, SPOT_PAGES, SPOT_PRICES
-from pricetide.streaming.batches import EmittedKeys, read_batches, write_batch
+from pricetide.streaming.batches import EmittedKeys, adaptive, read_batches, write_batch
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
            processing_time: str | None = None):
@@ -48,7 +48,7 @@ def run_spot_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
     emitted = EmittedKeys(spark, f"{checkpoint}/emitted_keys", SPOT_OBSERVATION_KEY, F.to_date("ts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*SPOT_OBSERVATION_KEY).agg(F.min("id").alias("id"))
+        firsts = adaptive(batch).groupBy(*SPOT_OBSERVATION_KEY).agg(F.min("id").alias("id"))
         new = emitted.keep_new(firsts, batch_id)
         rows = new.select(*SPOT_COLUMNS, "key_date")
         write_batch(rows, f"{out}/rows", batch_id)
@@ -75,7 +75,7 @@ def run_spot_pages(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Held for the three uses below; recomputing it from the batch's files gives the same pages.
-        pages = emitted.keep_new(canonical_pages(batch), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        pages = emitted.keep_new(canonical_pages(adaptive(batch)), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         typed = with_typed_values(page_items(pages))
         write_batch(typed.filter(F.col("reason").isNull()).select(*TYPED_ITEM_COLUMNS), f"{out}/rows", batch_id)
         write_batch(typed.filter(F.col("reason").isNotNull()).select(
@@ -103,11 +103,12 @@ def run_hourly_stats(spark: SparkSession, source: str, out: str, checkpoint: str
     emitted = EmittedKeys(spark, f"{checkpoint}/emitted_keys", SPOT_OBSERVATION_KEY, F.to_date("ts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Held for the two uses below; recomputing it from the batch's files gives the same observations.
-        new = emitted.keep_new(batch.select(*SPOT_OBSERVATION_KEY).distinct(), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        found = emitted.keep_new(adaptive(batch).select(*SPOT_OBSERVATION_KEY).distinct(), batch_id)
+        # Stored for the two uses below, in a few files instead of the many partitions that a cached frame keeps.
+        write_batch(found, f"{checkpoint}/new_observations", batch_id)
+        new = read_batches(spark, f"{checkpoint}/new_observations", found.schema, batch_id)
         write_batch(_hourly_stats(new), f"{out}/updates", batch_id)
         emitted.remember(new, batch_id)
-        new.unpersist()
 
     stream = spark.readStream.schema(SPOT_PRICES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     return _start(stream, handle, checkpoint, available_now)

@@ -40,6 +40,18 @@ def _land(df, source, ranges):
         df.filter((F.col("id") >= lo) & (F.col("id") <= hi)).coalesce(1).write.mode("append").parquet(source)
 
 
+def test_a_batch_stores_its_keys_in_one_file_per_date(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"keyfiles-{uuid.uuid4().hex}")
+    rows = spark.range(600).selectExpr("id", "timestamp_ntz '2026-08-01 00:00:00' + make_interval(0, 0, 0, int(id % 5), 0, int(id), 0) as ts",
+                                       "'us-east-1a' as availability_zone", "'g5r.large' as instance_type",
+                                       "'Linux/UNIX' as product_description", "cast(id as decimal(19, 5)) as price")
+    rows.coalesce(1).write.parquet(f"{root}/in")
+    for run in (spot_streams.run_spot_dedup, spot_streams.run_hourly_stats):
+        run(spark, f"{root}/in", f"{root}/{run.__name__}", f"{root}/{run.__name__}-checkpoint").awaitTermination()
+        keys = spark.read.parquet(f"{root}/{run.__name__}-checkpoint/emitted_keys")
+        assert keys.count() == 600 and len(keys.inputFiles()) == 5
+
+
 def test_stream_dedup_matches_batch_after_restart(spark, scratch_dir):
     root = os.path.join(scratch_dir, f"sdedup-{uuid.uuid4().hex}")
     rows = _spot_rows(spark)
