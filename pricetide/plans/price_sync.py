@@ -59,7 +59,7 @@ def new_file_lines(spark: SparkSession, landing: str, price_files: DataFrame, st
     lines = number_lines(spark.read.parquet(staging)).join(broadcast_if_small(urls), "file_path", "inner")
     headers = lines.filter(F.col("line_no") == HEADER_LINE).select("file_path", F.col("line").alias("header"))
     data = lines.filter(F.col("line_no") >= HEADER_LINE)
-    return (data.join(headers, "file_path", "inner")
+    return (data.join(broadcast_if_small(headers), "file_path", "inner")
             .select("url", "header", (F.col("line_no") - HEADER_LINE).alias("line_no"), "line"))
 
 
