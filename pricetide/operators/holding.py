@@ -88,40 +88,61 @@ select *, cost / hours as mean_price from c
 """
 
 
-def zone_move_savings(spot: DataFrame, until: dt.datetime = DEFAULT_UNTIL) -> DataFrame:
+def zone_move_savings(spot: DataFrame, until: dt.datetime = DEFAULT_UNTIL, rows_per_task: int = 250_000) -> DataFrame:
     """What following the cheapest zone of a region costs against staying in its best single zone.
 
     Both costs cover the time in which all zones of an instance type and product have a price.
+    Prices are brought together by market and date, in as many tasks as their number needs (about ``rows_per_task``
+    in each); a date begins with the last prices of the dates before it.
     """
-    region = F.expr("left(availability_zone, length(availability_zone) - 1)")
-    known = spot.filter(F.col("ts") < ntz_literal(until))
-    firsts = known.groupBy(*SPOT_SERIES_KEY).agg(F.min("ts").alias("first")).withColumn("region", region)
-    windows = (firsts.groupBy(*MARKET).agg(F.max("first").alias("opens"), F.count("*").alias("zones")).filter("zones > 1"))
+    day = [*MARKET, "price_date"]
+    known = (spot.filter(F.col("ts") < ntz_literal(until))
+             .withColumn("region", F.expr("left(availability_zone, length(availability_zone) - 1)")).dropna(subset=MARKET))
+    firsts = known.groupBy(*MARKET, "availability_zone").agg(F.min("ts").alias("first"), F.count("*").alias("n"))
+    windows = firsts.groupBy(*MARKET).agg(F.max("first").alias("opens"), F.count("*").alias("zones")).filter("zones > 1")
     # Zones of a region are numbered by name; there are only a few, so each can have a column of its own.
-    numbered = firsts.select("region", "availability_zone").distinct().withColumn(
+    numbered = firsts.groupBy("region", "availability_zone").agg(F.sum("n").alias("n")).withColumn(
         "zone", F.row_number().over(Window.partitionBy("region").orderBy("availability_zone")))
-    most = numbered.agg(F.max("zone")).first()[0] or 0
-    spans = price_spans(spot, until).withColumn("region", region).join(windows, MARKET).filter(F.col("end") > F.col("opens"))
-    spans = spans.withColumn("start", F.greatest("start", "opens")).join(broadcast_if_small(numbered), ["region", "availability_zone"])
-    days = split_at_midnight(spans)
-    fixed = (days.groupBy(*MARKET, "opens", "availability_zone").agg(F.sum(F.col("price") * _micros()).alias("cost"))
-             .groupBy(*MARKET, "opens").agg(F.min(F.struct("cost", "availability_zone")).alias("best")))
-    # Every zone has a span that starts with the day, so each moment's prices are known within its date.
-    so_far = Window.partitionBy(*MARKET, "run_date").orderBy("start")
-    prices = [F.last(F.when(F.col("zone") == zone, F.col("price")), ignorenulls=True).over(so_far) for zone in range(1, most + 1)]
-    offers = [F.when(price.isNotNull(), F.struct(price.alias("price"), F.lit(zone).alias("zone"))) for zone, price in enumerate(prices, 1)]
-    cheapest = F.array_min(F.array(*offers)) if offers else F.lit(None).cast("struct<price: decimal(19,5), zone: int>")
-    next_start = F.lead("start").over(so_far)
-    moments = (days.select(*MARKET, "run_date", "start", cheapest.alias("cheapest"),
-                           F.coalesce(next_start, F.least(F.col("run_date").cast("timestamp_ntz") + F.expr("interval 1 day"), ntz_literal(until))).alias("end"))
-               .filter(F.col("end") > F.col("start")).select(*MARKET, "start", "end", "cheapest.price", "cheapest.zone"))
-    moves = bucketed_lag(moments, MARKET, ["start"], F.datediff(F.to_date("start"), F.lit("1970-01-01").cast("date")), ["zone"])
-    moving = moves.groupBy(*MARKET).agg(F.sum(F.col("price") * _micros()).alias("cost"),
-                                        F.count_if(F.col("zone") != F.col("previous_zone")).alias("moves"))
+    most, rows = numbered.agg(F.coalesce(F.max("zone"), F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    zones, tasks = range(1, most + 1), rows // rows_per_task + 1
+    numbered = broadcast_if_small(numbered.drop("n"))
+
+    moments = (known.filter(F.col("price").isNotNull()).join(numbered, ["region", "availability_zone"])
+               .select(*MARKET, F.to_date("ts").alias("price_date"), "ts", "zone", "price").repartition(tasks, *day)
+               .groupBy(*day, "ts").agg(*[F.max(F.when(F.col("zone") == zone, F.col("price"))).alias(f"price_{zone}") for zone in zones]))
+    dates = moments.groupBy(*day).agg(F.min("ts").alias("begins"), *[
+        F.max_by(f"price_{zone}", F.when(F.col(f"price_{zone}").isNotNull(), F.col("ts"))).alias(f"last_{zone}") for zone in zones])
+    by_date = Window.partitionBy(*MARKET).orderBy("price_date")
+    before = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    carried = dates.join(windows, MARKET).select(
+        *day, "opens", F.lead("begins", 1).over(by_date).alias("next_begins"),
+        *[F.last(f"last_{zone}", ignorenulls=True).over(before).alias(f"carried_{zone}") for zone in zones])
+
+    in_order = Window.partitionBy(*day).orderBy("ts")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prices = {zone: F.coalesce(F.last(f"price_{zone}", ignorenulls=True).over(so_far), f"carried_{zone}") for zone in zones}
+    held = (moments.join(carried.repartition(tasks, *day).hint("shuffle_hash"), day)
+            .select(*day, F.greatest("ts", "opens").alias("start"), "opens",
+                    F.coalesce(F.lead("ts").over(in_order), "next_begins", ntz_literal(until)).alias("end"),
+                    *[price.alias(f"price_{zone}") for zone, price in prices.items()])
+            .filter(F.col("end") > F.col("start")))
+    offers = [F.when(F.col(f"price_{zone}").isNotNull(), F.struct(F.col(f"price_{zone}").alias("price"), F.lit(zone).alias("zone"))) for zone in zones]
+    held = held.withColumn("cheapest", F.array_min(F.array(*offers))).withColumn(
+        "micros", F.expr("cast(timestampdiff(microsecond, start, end) as decimal(18, 0))"))
+    moved = F.col("cheapest.zone") != F.lag("cheapest.zone").over(Window.partitionBy(*day).orderBy("start"))
+    days = held.withColumn("moved", moved).groupBy(*day, "opens").agg(
+        F.sum(F.col("cheapest.price") * F.col("micros")).alias("moving"), F.count_if("moved").alias("moves"),
+        F.min_by("cheapest.zone", "start").alias("first_zone"), F.max_by("cheapest.zone", "start").alias("last_zone"),
+        *[F.sum(F.col(f"price_{zone}") * F.col("micros")).alias(f"cost_{zone}") for zone in zones])
+    moved_at_start = (F.col("first_zone") != F.lag("last_zone").over(by_date)).cast("long")
+    totals = days.withColumn("moves", F.col("moves") + F.coalesce(moved_at_start, F.lit(0))).groupBy(*MARKET, "opens").agg(
+        F.sum("moving").alias("moving"), F.sum("moves").alias("moves"), *[F.sum(f"cost_{zone}").alias(f"cost_{zone}") for zone in zones])
+    fixed = [F.when(F.col(f"cost_{zone}").isNotNull(), F.struct(F.col(f"cost_{zone}").alias("cost"), F.lit(zone).alias("zone"))) for zone in zones]
+    best = totals.withColumn("best", F.array_min(F.array(*fixed))).withColumn("zone", F.col("best.zone"))
     length = F.timestamp_diff("MICROSECOND", F.col("opens"), ntz_literal(until))
-    return fixed.join(moving, MARKET).select(
-        *MARKET, _hours(length).alias("hours"), F.col("best.availability_zone").alias("best_zone"),
-        _hours(F.col("best.cost")).alias("fixed_cost"), _hours(F.col("cost")).alias("moving_cost"), "moves")
+    return best.join(numbered, ["region", "zone"]).select(
+        *MARKET, _hours(length).alias("hours"), F.col("availability_zone").alias("best_zone"),
+        _hours(F.col("best.cost")).alias("fixed_cost"), _hours(F.col("moving")).alias("moving_cost"), "moves")
 
 
 ZONE_MOVE_SAVINGS_SQL = """

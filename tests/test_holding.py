@@ -1,6 +1,7 @@
 """Spot prices over time on small hand-made series."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -64,3 +65,25 @@ def test_history_request_has_old_prices_still_in_effect(spark):
 def test_no_prices_give_no_rows(spark):
     empty = prices(spark, [(at(1), "z1a", "1")]).filter("id < 0")
     assert holding.running_cost(empty).count() == holding.zone_move_savings(empty).count() == 0
+
+
+@pytest.mark.parametrize("rows_per_task", [7, 250_000])
+def test_zone_moves_are_the_same_however_many_tasks_share_the_prices(spark, rows_per_task):
+    rng = random.Random(3)
+    # Some dates have no price, and every date begins with prices of earlier ones.
+    rows = [(at(rng.choice([1, 2, 4]), rng.randrange(24), rng.randrange(0, 60, 20)), f"z1{rng.choice('abc')}", str(rng.randrange(1, 9))) for _ in range(80)]
+    held = {(zone, moment): max(int(r[2]) for r in rows if r[:2] == (moment, zone)) for moment, zone, _ in rows}
+    opens = max(min(moment for name, moment in held if name == zone) for zone in ("z1a", "z1b", "z1c"))
+    moments = sorted({max(moment, opens) for _, moment in held})
+    fixed, moving, cheapest = dict.fromkeys(("z1a", "z1b", "z1c"), 0), 0, []
+    for start, end in zip(moments, [*moments[1:], UNTIL]):
+        hours = (end - start).total_seconds() / 3600
+        now = {zone: held[zone, max(m for name, m in held if name == zone and m <= start)] for zone in fixed}
+        fixed = {zone: cost + now[zone] * hours for zone, cost in fixed.items()}
+        cheapest.append(min((price, zone) for zone, price in now.items()))
+        moving += cheapest[-1][0] * hours
+    best = min((cost, zone) for zone, cost in fixed.items())
+    moves = sum(a[1] != b[1] for a, b in zip(cheapest, cheapest[1:]))
+    [got] = holding.zone_move_savings(prices(spark, rows), UNTIL, rows_per_task=rows_per_task).collect()
+    assert (got.best_zone, got.moves) == (best[1], moves)
+    assert (got.hours, got.fixed_cost, got.moving_cost) == pytest.approx(((UNTIL - opens).total_seconds() / 3600, best[0], moving))
